@@ -79,3 +79,50 @@ class Run:
         """Ladder decisions with justification, amount and time of each queue row."""
         return rules.decide_with_justification(
             self.queue, keep=("amount_usd", "transaction_ts"))
+
+
+class PlaybookRun(Run):
+    """A run that also needs merchant countries, travel, watch-list and event signals."""
+
+    @cached_property
+    def current_with_country(self) -> DataFrame:
+        from ..operators.playbook_signals import with_merchant_country
+        return with_merchant_country(self.current_txns, self.merchants)
+
+    @cached_property
+    def features_with_country(self) -> DataFrame:
+        from ..operators.playbook_signals import with_merchant_country
+        return with_merchant_country(self.features, self.merchants)
+
+    @cached_property
+    def travel(self) -> DataFrame:
+        from ..operators.playbook_signals import travel_evidence
+        return travel_evidence(self.features_with_country, self.current_with_country,
+                               self.tables.flight_bookings)
+
+    @cached_property
+    def watch(self) -> DataFrame:
+        from ..operators.watchlist import watchlist_flags
+        return watchlist_flags(self.current_txns, self.tables.ip_ranges,
+                               self.tables.compromised_merchants)
+
+    @cached_property
+    def proximity(self) -> DataFrame:
+        from ..operators.account_events import account_event_proximity
+        return account_event_proximity(self.features, self.tables.account_events)
+
+    @cached_property
+    def suppression(self) -> DataFrame:
+        from ..operators.playbook_signals import traveler_suppression
+        return traveler_suppression(self.features_with_country, self.current_txns,
+                                    self.travel, self.watch)
+
+    @cached_property
+    def contract(self) -> DataFrame:
+        from ..operators.responses import decision_contract_check
+        return decision_contract_check(self.tables.agent_responses)
+
+    @cached_property
+    def truth(self) -> DataFrame:
+        from ..operators.evaluation import label_current
+        return label_current(self.tables.fraud_labels)
