@@ -9,8 +9,10 @@ Python, and only the verdict columns come back.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,9 @@ MIN_BLOCK_CONFIDENCE = 90
 REJECT_REASONS = ("NULL_RESPONSE", "NOT_JSON", "WRONG_KEYS", "BAD_DECISION", "BAD_CONFIDENCE",
                   "BAD_PATTERN", "LONG_JUSTIFICATION", "BAD_TOOLS", "LOW_CONFIDENCE_BLOCK")
 
+# Ship this module's code with the UDF, so Python workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VERDICT_TYPE = T.StructType([
     T.StructField("reject_reason", T.StringType()),
     T.StructField("decision", T.StringType()),

@@ -17,7 +17,7 @@ HEAVY_SHARE = 0.01
 
 def merchant_hourly_volume(current: DataFrame) -> DataFrame:
     rows = current.filter(F.col("merchant_id").isNotNull() & F.col("transaction_ts").isNotNull())
-    return rows.groupBy("merchant_id", F.date_trunc("hour", F.col("transaction_ts")).alias("hour_start")).agg(
+    return rows.groupBy("merchant_id", F.date_trunc("hour", F.col("transaction_ts")).cast("timestamp_ntz").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount_usd").alias("total_amount"),
         F.count(F.when(F.col("initial_decision") == "REVIEW", 1)).alias("review_count"),
         F.countDistinct("customer_id").alias("distinct_customers"))
