@@ -91,7 +91,8 @@ def geo_anomaly_signals(features: DataFrame, current: DataFrame) -> DataFrame:
     mc, home = norm_text(F.col("merchant_country")), norm_text(F.col("home_country"))
     ip = norm_text(F.col("ip_country"))
     foreign = flag(mc != home)
-    w_prior = (Window.partitionBy("customer_id").orderBy("_us")
+    # Unknown times sort last so that an unbounded frame never takes them in.
+    w_prior = (Window.partitionBy("customer_id").orderBy(F.col("_us").asc_nulls_last())
                      .rangeBetween(Window.unboundedPreceding, -1))
     base = _timed(features).withColumn("_foreign", foreign)
     prior_foreign = F.max(F.col("_foreign").cast("int")).over(w_prior)
@@ -166,7 +167,7 @@ def travel_evidence(features: DataFrame, current: DataFrame, bookings: DataFrame
                                micros("transaction_ts").alias("_us"))
                        .withColumn("_target", F.lit(True)))
     both = targets.unionByName(evidence, allowMissingColumns=True)
-    w = (Window.partitionBy("customer_id", "_country").orderBy("_us")
+    w = (Window.partitionBy("customer_id", "_country").orderBy(F.col("_us").asc_nulls_last())
                .rangeBetween(Window.unboundedPreceding, -1))
     last = {k: F.max(F.when(F.col(f"_{k}"), F.col("_us"))).over(w) for k in ("airline", "hotel", "ride")}
     scored = both.select("transaction_id", "_target", "_us", "_country",
