@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.02
+# Size of the distinct-count sketch (DataSketches HLL, 2^12 buckets: about 1.6% error
+# on large counts; small counts stay exact, since the sketch keeps a list of hashed
+# values until it fills).  Sketches are mergeable, so days roll up to weeks.
+HLL_LG_K = 12
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
@@ -36,7 +38,7 @@ def approx_distinct_devices(current: DataFrame) -> DataFrame:
                           & F.col("device_id").isNotNull())
     return rows.groupBy("merchant_id", F.to_date("transaction_ts").alias("txn_date")).agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.approx_count_distinct("device_id", DISTINCT_RSD).cast("double").alias("approx_devices"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("device_id", HLL_LG_K)).cast("double").alias("approx_devices"))
 
 
 def approx_amount_quantiles(current: DataFrame) -> DataFrame:
