@@ -135,8 +135,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def identity_link_clusters(current: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    proxy = proxy_matches(current, ip_ranges)
-    comps = connected_components(link_edges(current, proxy))
+    # The four columns the links need are materialised once: proxy matching and both
+    # kinds of edges read them, and the loop below must not replay the version
+    # resolution of the whole history at every round.
+    slim = current.select("transaction_id", "customer_id", "device_id", "ip_address",
+                          "transaction_ts").checkpoint()
+    proxy = proxy_matches(slim, ip_ranges)
+    comps = connected_components(link_edges(slim, proxy).checkpoint())
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     sized = comps.join(sizes, "component")
     return sized.filter(F.col("cluster_size") >= 2).select(

@@ -48,9 +48,16 @@ class Run:
     def raw_txns(self) -> DataFrame:
         return self.tables.card_transactions
 
+    # Jobs that read the current transactions both directly and through the features
+    # write them once, so the version-resolving shuffle runs once per job.
+    materialize_current = False
+
     @cached_property
     def current_txns(self) -> DataFrame:
-        return cur.current_transactions(self.raw_txns)
+        df = cur.current_transactions(self.raw_txns)
+        if self.materialize_current:
+            df = write_table(df, self.path("current_transactions"))
+        return df
 
     @cached_property
     def cardholders(self) -> DataFrame:
@@ -84,6 +91,8 @@ class Run:
 class PlaybookRun(Run):
     """A run that also needs merchant countries, travel, watch-list and event signals."""
 
+    materialize_current = True
+
     @cached_property
     def current_with_country(self) -> DataFrame:
         from ..operators.playbook_signals import with_merchant_country
