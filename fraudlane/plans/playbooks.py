@@ -126,3 +126,47 @@ def playbook_search(spark: SparkSession, data_dir: str, queries: DataFrame | Non
     run = PlaybookRun(spark, data_dir, "playbook_search")
     q = queries if queries is not None else search.default_queries(spark)
     return search.playbook_search(run.tables.playbooks, q)
+
+
+def _model_inputs(run: PlaybookRun):
+    from ..operators import model
+    velocity = vel.velocity_windows(run.current_txns)
+    return model.model_inputs(run.features, velocity, run.watch, run.proximity)
+
+
+def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the classifier on labelled rows before the cut date and save it; returns
+    the training summary (rows, frauds, in-time and out-of-time AUC) and the feature
+    importances."""
+    from pyspark.sql import functions as F
+    from ..operators import model
+    run = PlaybookRun(spark, data_dir, "fraud_model_train")
+    inputs = _model_inputs(run).checkpoint()
+    train_rows, later = model.split_by_time(model.labelled(inputs, run.truth))
+    fitted = model.train(train_rows)
+    fitted.write().overwrite().save(run.path("fraud_model"))
+    importances = fitted.stages[-1].featureImportances.toArray().tolist()
+    stats = [("training_rows", float(train_rows.count())),
+             ("training_frauds", float(train_rows.filter(F.col("label") == 1.0).count())),
+             ("training_auc", model.auc(model.score(fitted, train_rows), run.truth) or float("nan")),
+             ("holdout_auc", model.auc(model.score(fitted, later), run.truth) or float("nan"))]
+    stats += [(f"importance:{c}", float(v)) for c, v in zip(model.MODEL_COLUMNS, importances)]
+    return spark.createDataFrame(stats, "metric string, value double")
+
+
+def fraud_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every feature row on or after the cut date with a model trained only on
+    labelled rows before it."""
+    from ..operators import model
+    run = PlaybookRun(spark, data_dir, "fraud_model_score")
+    inputs = _model_inputs(run).checkpoint()
+    train_rows, _ = model.split_by_time(model.labelled(inputs, run.truth))
+    _, later = model.split_by_time(inputs)
+    return model.score(model.train(train_rows), later)
+
+
+def playbook_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up steps of each matched decision, naming the charges they act on."""
+    from ..operators import followups
+    run = PlaybookRun(spark, data_dir, "playbook_actions")
+    return followups.playbook_actions(run.decisions, run.current_txns, run.tables.playbooks)
