@@ -65,20 +65,12 @@ def enriched_from_raw(raw_txns: DataFrame, raw_cardholders: DataFrame,
                                  current_merchants(raw_merchants))
 
 
-def features_from_enriched(enriched: DataFrame, raw_txns: DataFrame) -> DataFrame:
-    """Add the row-window velocity, rolling mean, new-device and rule flags.
-
-    ``raw_txns`` is the full authorization history (repeats and rows without a
-    profile included) that the new-device test looks back on.  One exchange on the
-    customer serves the device windows and both row frames.
-    """
-    with_device = attach_new_device(enriched, raw_txns)
-    w = customer_time_order()
+def _feature_columns(df: DataFrame, count_col, mean_col) -> DataFrame:
     amount = F.col("amount_usd")
-    return with_device.select(
+    return df.select(
         *ENRICHED_COLUMNS,
-        F.count(F.lit(1)).over(w.rowsBetween(-COUNT_ROWS_BEFORE, 0)).alias("txn_count_15m"),
-        F.avg(amount).over(w.rowsBetween(-MEAN_ROWS_BEFORE, 0)).cast("decimal(18,6)").alias("avg_amt_1d"),
+        count_col.alias("txn_count_15m"),
+        mean_col.alias("avg_amt_1d"),
         F.col("geo_mismatch").alias("geo_mismatch_flag"),
         "is_new_device",
         fl.is_off_hours(F.col("transaction_ts")).alias("is_off_hours"),
@@ -88,6 +80,32 @@ def features_from_enriched(enriched: DataFrame, raw_txns: DataFrame) -> DataFram
     )
 
 
+def features_from_enriched(enriched: DataFrame, raw_txns: DataFrame,
+                           hot_rows: int | None = None) -> DataFrame:
+    """Add the row-window velocity, rolling mean, new-device and rule flags.
+
+    ``raw_txns`` is the full authorization history (repeats and rows without a
+    profile included) that the new-device test looks back on.  One exchange on the
+    customer serves the device windows and both row frames.  Customers with at least
+    ``hot_rows`` records (default ``HOT_CUSTOMER_ROWS``) are computed per day instead,
+    so that no single customer fills one task.
+    """
+    from . import hot_customers as hc
+    hot = hc.hot_customer_list(raw_txns, hot_rows or hc.HOT_CUSTOMER_ROWS)
+    normal = enriched if hot is None else enriched.join(hot, "customer_id", "left_anti")
+    with_device = attach_new_device(normal, raw_txns)
+    w = customer_time_order()
+    out = _feature_columns(
+        with_device,
+        F.count(F.lit(1)).over(w.rowsBetween(-COUNT_ROWS_BEFORE, 0)),
+        F.avg(F.col("amount_usd")).over(w.rowsBetween(-MEAN_ROWS_BEFORE, 0)).cast("decimal(18,6)"))
+    if hot is None:
+        return out
+    rows = hc.new_device_by_aggregates(enriched.join(hot, "customer_id", "left_semi"), raw_txns, hot)
+    split = hc.row_windows_by_day(rows, COUNT_ROWS_BEFORE, MEAN_ROWS_BEFORE)
+    return out.unionByName(_feature_columns(split, F.col("txn_count_15m"), F.col("avg_amt_1d")))
+
+
 def txn_features(raw_txns: DataFrame, raw_cardholders: DataFrame,
                  raw_merchants: DataFrame) -> DataFrame:
     """The feature table over all landed rows."""
