@@ -85,3 +85,18 @@ def row_windows_by_day(rows: DataFrame, count_before: int, mean_before: int) ->
     out = both.select("*", F.count(F.lit(1)).over(w.rowsBetween(-count_before, 0)).alias("txn_count_15m"),
                       F.avg("amount_usd").over(w.rowsBetween(-mean_before, 0)).cast("decimal(18,6)").alias("avg_amt_1d"))
     return out.filter(~F.col("_ctx")).drop("_ctx", "_bucket")
+
+
+DAY_MICROS = 24 * 3600 * 1_000_000
+
+
+def with_previous_day(rows: DataFrame, max_span: int) -> DataFrame:
+    """Rows of hot customers keyed ``_part`` = (day), plus copies of the previous day's
+    rows marked ``_ctx`` so that any range frame of at most one day (``max_span``, in
+    microseconds, on ``_us``) sees all of its rows inside its own (customer, day)."""
+    if max_span > DAY_MICROS:
+        raise ValueError("day partitions only serve frames of at most one day")
+    keyed = rows.withColumn("_part", F.floor(F.col("_us") / DAY_MICROS)).withColumn("_ctx", F.lit(False))
+    context = (keyed.withColumn("_part", F.col("_part") + 1).withColumn("_ctx", F.lit(True))
+                    .filter(F.col("_us") >= F.col("_part") * DAY_MICROS - max_span))
+    return keyed.unionByName(context)

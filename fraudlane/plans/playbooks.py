@@ -15,12 +15,16 @@ from .common import PlaybookRun
 
 def velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 15-minute, hourly and daily counts per customer."""
-    return vel.velocity_windows(PlaybookRun(spark, data_dir, "velocity_windows").current_txns)
+    from ..operators.hot_customers import hot_customer_list
+    run = PlaybookRun(spark, data_dir, "velocity_windows")
+    return vel.velocity_windows(run.current_txns, hot_customer_list(run.raw_txns))
 
 
 def bust_out_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large charges right after a burst of micro charges."""
-    return vel.bust_out_detection(PlaybookRun(spark, data_dir, "bust_out").current_txns)
+    from ..operators.hot_customers import hot_customer_list
+    run = PlaybookRun(spark, data_dir, "bust_out")
+    return vel.bust_out_detection(run.current_txns, hot_customer_list(run.raw_txns))
 
 
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

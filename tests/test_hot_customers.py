@@ -15,3 +15,17 @@ def test_split_customers_match_reference_sql(spark, odd_dir, hot_rows):
     df = feat.features_from_enriched(run.enriched, run.raw_txns, hot_rows=hot_rows)
     diffs = compare(df, odd_dir, ot.TXN_FEATURES_SQL)
     assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_velocity_and_bust_out_match_reference_sql(spark, odd_dir, small_dir, hot_rows):
+    from fraudlane.operators import velocity as vel
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    for folder in (odd_dir, small_dir):
+        run = Run(spark, folder, "hot_velocity")
+        hot = hot_customer_list(run.raw_txns, hot_rows)
+        for job, sql in ((vel.velocity_windows, op.VELOCITY_WINDOWS_SQL),
+                         (vel.bust_out_detection, op.BUST_OUT_DETECTION_SQL)):
+            diffs = compare(job(run.current_txns, hot), folder, sql)
+            assert not diffs, "\n".join(diffs)
