@@ -31,16 +31,22 @@ def queue_depth(queue: DataFrame) -> DataFrame:
     return queue.agg(F.count(F.lit(1)).alias("queue_depth"))
 
 
-def queue_by_time(queue: DataFrame) -> DataFrame:
+def queue_by_time(queue: DataFrame, partitions: int | None = None) -> DataFrame:
     """The queue with its position when worked oldest first.
 
-    ``row_number`` over a global order needs one ordered pass; the queue is the
-    review fraction of traffic (about a quarter of a percent), so a range-partitioned
-    sort followed by a single-partition numbering is bounded by that fraction, not by
-    the transaction volume.
-    """
-    w = Window.orderBy(F.col("transaction_ts").asc_nulls_last(), F.col("transaction_id"))
-    return queue.select(F.row_number().over(w).cast("bigint").alias("position"), *QUEUE_COLUMNS)
+    A global ``row_number`` would pull the whole queue into one task.  Instead the
+    queue is range-partitioned on (time, id), numbered within each partition, and each
+    partition's offset is the running total of the (few) per-partition counts."""
+    n = partitions or queue.sparkSession.sparkContext.defaultParallelism
+    order = [F.col("transaction_ts").asc_nulls_last(), F.col("transaction_id").asc()]
+    # Checkpointed so that numbering and counts see the same partition of every row.
+    ranged = (queue.repartitionByRange(n, *order)
+                   .withColumn("_pid", F.spark_partition_id())).checkpoint()
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_pid")
+                 .select((F.col("_offset") + F.col("_local")).cast("bigint").alias("position"), *QUEUE_COLUMNS))
 
 
 def lookup_transactions(raw: DataFrame, ids=(), pattern: str | None = "TXN01%") -> DataFrame:
