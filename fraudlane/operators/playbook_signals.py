@@ -275,8 +275,7 @@ def scam_flag_followups(decided: DataFrame, current: DataFrame) -> DataFrame:
     latest = F.max(F.when(F.col("_flag_id").isNotNull(),
                           F.struct(F.col("_us").alias("us"), F.col("_flag_id").alias("id"),
                                    F.col("_flag_ts").alias("ts")))).over(w)
-    found = (both.filter(F.col("_flag_id").isNull() | F.lit(True))
-                 .select("transaction_id", "customer_id", "transaction_ts", "_us", "_flag_id",
+    found = (both.select("transaction_id", "customer_id", "transaction_ts", "_us", "_flag_id",
                          latest.alias("_flag"))
                  .filter(F.col("_flag_id").isNull() & F.col("transaction_id").isNotNull()))
     hit = found.filter(F.col("_flag").isNotNull()

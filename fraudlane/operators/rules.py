@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.flags import flag
+from ..functions.flags import count_true, flag
 
 # Names of the two assistant tools every decision document lists.
 TOOLS_USED = ("transaction_history_analyst", "fraud_pattern_search")
@@ -137,7 +137,6 @@ def rule_match_matrix(queue: DataFrame) -> DataFrame:
     v = verdict_columns()
     names = {"P-003": "p003", "P-002": "p002", "P-001": "p001", "P-004": "p004", "P-005": "p005"}
     cols = [c.alias(names[p]) for p, c in conds]
-    from ..functions.flags import count_true
     return queue.select("transaction_id", *cols,
                         count_true(*[c for _, c in conds]).alias("match_count"),
                         v["pattern_matched"].alias("first_match"))

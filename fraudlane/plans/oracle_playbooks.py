@@ -3,11 +3,7 @@
 Stated with correlated subqueries and self-joins, the plainest reading of each
 definition; the Spark jobs compute the same with windows over one exchange."""
 
-from .oracle_triage import (BASE, CURRENT_CARDHOLDERS_CTE, CURRENT_MERCHANTS_CTE,
-                            CURRENT_TRANSACTIONS_CTE, DECISION_CHAIN, FEATURE_CHAIN, QUEUE_CHAIN,
-                            with_ctes)
-
-MICROS = "epoch_us"
+from .oracle_triage import BASE, CURRENT_TRANSACTIONS_CTE, DECISION_CHAIN, FEATURE_CHAIN, QUEUE_CHAIN, with_ctes
 
 VELOCITY_WINDOWS_SQL = with_ctes(CURRENT_TRANSACTIONS_CTE, select="""
 SELECT transaction_id, customer_id, transaction_ts,

@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) for report, export and quality jobs."""
 
-from .oracle_triage import (BASE, CURRENT_CARDHOLDERS_CTE, CURRENT_MERCHANTS_CTE,
-                            CURRENT_TRANSACTIONS_CTE, DECISION_CHAIN, FEATURE_CHAIN, QUEUE_CHAIN,
-                            with_ctes)
+from .oracle_triage import (CURRENT_CARDHOLDERS_CTE, CURRENT_TRANSACTIONS_CTE, DECISION_CHAIN,
+                            QUEUE_CHAIN, with_ctes)
 
 LABEL_CURRENT_CTE = """
 truth AS (SELECT transaction_id, is_fraud, fraud_type, label_source, labeled_at, label_count FROM (

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import account_events as ae
 from ..operators import history as hist
 from ..operators import playbook_signals as ps
 from ..operators import velocity as vel

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import current as cur
 from ..operators import devices
 from ..operators import features as feat
 from ..operators import queue as q
