@@ -25,9 +25,12 @@ def unique_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def account_event_proximity(targets: DataFrame, events: DataFrame) -> DataFrame:
+def account_event_proximity(targets: DataFrame, events: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Flags for each target transaction (``transaction_id, customer_id, device_id,
-    transaction_ts``) from the customer's events in the look-back, end inclusive."""
+    transaction_ts``) from the customer's events in the look-back, end inclusive.
+
+    Customers in ``hot`` are computed per day for the customer-level look-backs, each
+    day with the two preceding days as context."""
     ev = (unique_events(events)
           .filter(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull())
           .select("customer_id", "device_id", F.col("event_ts").alias("_ev_ts"),
@@ -35,18 +38,32 @@ def account_event_proximity(targets: DataFrame, events: DataFrame) -> DataFrame:
                   (F.col("event_type") == INBOUND_EVENT).alias("_funds"),
                   ((F.col("event_type") == ENROLMENT_EVENT) & flag(F.col("confirmed"))).alias("_enrol"))
           .withColumn("_us", micros("_ev_ts")))
-    t = targets.select("transaction_id", "customer_id", "device_id",
-                       micros("transaction_ts").alias("_us"))
+    t = targets.select("transaction_id", "customer_id", "device_id", micros("transaction_ts").alias("_us"))
     both = t.withColumn("_target", F.lit(True)).unionByName(
         ev.withColumn("_target", F.lit(False)), allowMissingColumns=True)
-    by_c = Window.partitionBy("customer_id").orderBy("_us")
+    if hot is None:
+        parts = [both.withColumn("_part", F.lit(0)).withColumn("_ctx", F.lit(False))]
+    else:
+        from .hot_customers import with_previous_day
+        timed_hot = both.join(hot, "customer_id", "left_semi")
+        parts = [both.join(hot, "customer_id", "left_anti").withColumn("_part", F.lit(0))
+                     .withColumn("_ctx", F.lit(False)),
+                 with_previous_day(timed_hot.filter(F.col("_us").isNotNull()), max(CREDENTIAL_SPAN, FUNDS_SPAN)),
+                 timed_hot.filter(F.col("_us").isNull()).withColumn("_part", F.lit(-1))
+                          .withColumn("_ctx", F.lit(False))]
+    # The enrolment look-back is keyed by device, which spreads a large customer; a max
+    # ignores the copied context rows, so it runs on each part as it is.
     by_d = Window.partitionBy("customer_id", "device_id").orderBy("_us")
-    last_cred = F.max(F.when(F.col("_cred"), F.col("_ev_ts"))).over(by_c.rangeBetween(-CREDENTIAL_SPAN, 0))
-    funds = F.max(F.col("_funds").cast("int")).over(by_c.rangeBetween(-FUNDS_SPAN, 0))
     enrol = F.max(F.col("_enrol").cast("int")).over(by_d.rangeBetween(-ENROLMENT_SPAN, 0))
-    out = both.select("transaction_id", "_target", "_us", "device_id",
-                      last_cred.alias("last_credential_change_ts"), funds.alias("_f"),
-                      enrol.alias("_e")).filter(F.col("_target"))
+    out = None
+    for rows in parts:
+        by_c = Window.partitionBy("customer_id", "_part").orderBy("_us")
+        last_cred = F.max(F.when(F.col("_cred"), F.col("_ev_ts"))).over(by_c.rangeBetween(-CREDENTIAL_SPAN, 0))
+        funds = F.max(F.col("_funds").cast("int")).over(by_c.rangeBetween(-FUNDS_SPAN, 0))
+        got = (rows.select("transaction_id", "_target", "_ctx", "_us", "device_id",
+                           last_cred.alias("last_credential_change_ts"), funds.alias("_f"), enrol.alias("_e"))
+                   .filter(F.col("_target") & ~F.col("_ctx")))
+        out = got if out is None else out.unionByName(got)
     timed = F.col("_us").isNotNull()
     return out.select(
         "transaction_id",

@@ -91,12 +91,16 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def with_previous_day(rows: DataFrame, max_span: int) -> DataFrame:
-    """Rows of hot customers keyed ``_part`` = (day), plus copies of the previous day's
-    rows marked ``_ctx`` so that any range frame of at most one day (``max_span``, in
-    microseconds, on ``_us``) sees all of its rows inside its own (customer, day)."""
-    if max_span > DAY_MICROS:
-        raise ValueError("day partitions only serve frames of at most one day")
+    """Rows of hot customers keyed ``_part`` = (day), plus copies of the rows of the
+    preceding days marked ``_ctx``, so that any range frame reaching back at most
+    ``max_span`` microseconds on ``_us`` sees all of its rows inside its own
+    (customer, day).  A frame of up to one day copies each row once; up to k days,
+    k times."""
+    reach = max(1, -(-max_span // DAY_MICROS))
     keyed = rows.withColumn("_part", F.floor(F.col("_us") / DAY_MICROS)).withColumn("_ctx", F.lit(False))
-    context = (keyed.withColumn("_part", F.col("_part") + 1).withColumn("_ctx", F.lit(True))
-                    .filter(F.col("_us") >= F.col("_part") * DAY_MICROS - max_span))
+    shifts = F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("_shift")
+    context = (keyed.select("*", shifts)
+                    .withColumn("_part", F.col("_part") + F.col("_shift")).withColumn("_ctx", F.lit(True))
+                    .filter(F.col("_us") >= F.col("_part") * DAY_MICROS - max_span)
+                    .drop("_shift"))
     return keyed.unionByName(context)

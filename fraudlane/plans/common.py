@@ -118,7 +118,9 @@ class PlaybookRun(Run):
     @cached_property
     def proximity(self) -> DataFrame:
         from ..operators.account_events import account_event_proximity
-        return account_event_proximity(self.features, self.tables.account_events)
+        from ..operators.hot_customers import hot_customer_list
+        return account_event_proximity(self.features, self.tables.account_events,
+                                       hot_customer_list(self.raw_txns))
 
     @cached_property
     def suppression(self) -> DataFrame:

@@ -29,3 +29,15 @@ def test_split_velocity_and_bust_out_match_reference_sql(spark, odd_dir, small_d
                          (vel.bust_out_detection, op.BUST_OUT_DETECTION_SQL)):
             diffs = compare(job(run.current_txns, hot), folder, sql)
             assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_account_event_proximity_matches_reference_sql(spark, odd_dir, hot_rows):
+    from fraudlane.operators.account_events import account_event_proximity
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    run = Run(spark, odd_dir, "hot_events")
+    hot = hot_customer_list(run.raw_txns, hot_rows)
+    df = account_event_proximity(run.features, run.tables.account_events, hot)
+    diffs = compare(df, odd_dir, op.ACCOUNT_EVENT_PROXIMITY_SQL)
+    assert not diffs, "\n".join(diffs)
