@@ -181,3 +181,79 @@ SELECT source_file, count(*) AS rows_loaded, min(loaded_at) AS first_loaded_at,
 FROM card_transactions
 WHERE loaded_at > (SELECT max(loaded_at) FROM card_transactions) - INTERVAL 1 HOUR
 GROUP BY source_file"""
+
+CONTRACT_CTES = """
+r AS (SELECT response_id, transaction_id, raw_response AS raw,
+                  CASE WHEN raw_response IS NOT NULL AND json_valid(raw_response) THEN raw_response::JSON END AS doc
+           FROM agent_responses),
+k AS (SELECT *, CASE WHEN doc IS NOT NULL AND json_type(doc) = 'OBJECT' THEN list_sort(json_keys(doc)) END AS keys
+      FROM r),
+c AS (SELECT *,
+  CASE
+    WHEN raw IS NULL THEN 'NULL_RESPONSE'
+    WHEN keys IS NULL THEN 'NOT_JSON'
+    WHEN keys <> ['confidence', 'decision', 'justification', 'pattern_matched', 'tools_used'] THEN 'WRONG_KEYS'
+    WHEN json_type(doc, '$.decision') <> 'VARCHAR'
+      OR json_extract_string(doc, '$.decision') NOT IN ('AUTO_BLOCK', 'ESCALATE', 'DISMISS') THEN 'BAD_DECISION'
+    WHEN json_type(doc, '$.confidence') NOT IN ('UBIGINT', 'BIGINT')
+      OR TRY_CAST(json_extract_string(doc, '$.confidence') AS HUGEINT) NOT BETWEEN 0 AND 100 THEN 'BAD_CONFIDENCE'
+    WHEN json_type(doc, '$.pattern_matched') <> 'VARCHAR'
+      OR json_extract_string(doc, '$.pattern_matched') NOT IN ('P-001', 'P-002', 'P-003', 'P-004', 'P-005', 'NONE')
+      THEN 'BAD_PATTERN'
+    WHEN json_type(doc, '$.justification') <> 'VARCHAR'
+      OR length(json_extract_string(doc, '$.justification')) > 1500 THEN 'LONG_JUSTIFICATION'
+    WHEN json_type(doc, '$.tools_used') <> 'ARRAY'
+      OR len(list_filter(json_extract(doc, '$.tools_used[*]'), lambda x: json_type(x) <> 'VARCHAR')) > 0
+      OR len(list_distinct(json_extract_string(doc, '$.tools_used[*]')))
+         <> json_array_length(doc, '$.tools_used') THEN 'BAD_TOOLS'
+    WHEN json_extract_string(doc, '$.decision') = 'AUTO_BLOCK'
+      AND CAST(json_extract_string(doc, '$.confidence') AS INTEGER) < 90 THEN 'LOW_CONFIDENCE_BLOCK'
+  END AS reject_reason
+  FROM k),
+checked AS (SELECT response_id, transaction_id, reject_reason IS NULL AS is_valid, reject_reason,
+  CASE WHEN reject_reason IS NULL THEN json_extract_string(doc, '$.decision') END AS decision,
+  CASE WHEN reject_reason IS NULL THEN CAST(json_extract_string(doc, '$.confidence') AS INTEGER) END AS confidence,
+  CASE WHEN reject_reason IS NULL THEN json_extract_string(doc, '$.tools_used[*]') END AS tools_used
+FROM c)"""
+
+DECISION_CONTRACT_CHECK_SQL = with_ctes(CONTRACT_CTES, select="""
+SELECT response_id, transaction_id, is_valid, reject_reason, decision, confidence FROM checked""")
+
+_LATENCY = "date_diff('microsecond', requested_at, responded_at) / 1000000.0"
+
+DECISION_MONITORING_SQL = with_ctes(CONTRACT_CTES, select="""
+SELECT 'decision' AS metric, decision AS bucket, CAST(count(*) AS DOUBLE) AS value FROM checked
+  WHERE is_valid GROUP BY decision
+UNION ALL SELECT 'confidence_band', CASE WHEN confidence >= 90 THEN '90-100'
+    ELSE CAST(confidence // 10 * 10 AS VARCHAR) || '-' || CAST(confidence // 10 * 10 + 9 AS VARCHAR) END,
+  CAST(count(*) AS DOUBLE) FROM checked WHERE is_valid GROUP BY 2
+UNION ALL SELECT 'tool', tool, CAST(count(DISTINCT response_id) AS DOUBLE)
+  FROM (SELECT response_id, unnest(tools_used) AS tool FROM checked WHERE is_valid) GROUP BY tool
+UNION ALL SELECT 'slowest', CAST(response_id AS VARCHAR), lat FROM (
+  SELECT response_id, """ + _LATENCY + """ AS lat FROM agent_responses WHERE responded_at IS NOT NULL
+  ORDER BY lat DESC, response_id LIMIT 10)""")
+
+SLA_ALERTS_SQL = with_ctes(*QUEUE_CHAIN, CONTRACT_CTES, """
+j AS (SELECT q.transaction_id, epoch_us(t.loaded_at) AS landed,
+        (SELECT min(epoch_us(a.requested_at)) FROM agent_responses a WHERE a.transaction_id = q.transaction_id) AS triaged,
+        (SELECT max(epoch_us(loaded_at)) FROM card_transactions) AS now
+      FROM queue q JOIN current_txns t ON t.transaction_id = q.transaction_id)""", select="""
+SELECT 'TRIAGE_LATE' AS alert_type, transaction_id, (triaged - landed) / 1000000.0 AS value FROM j
+  WHERE triaged - landed > 90000000
+UNION ALL SELECT 'BACKLOG', transaction_id, (now - landed) / 1000000.0 FROM j
+  WHERE triaged IS NULL AND now - landed > 300000000
+UNION ALL SELECT 'LOW_BLOCK_CONFIDENCE', NULL, m FROM (
+  SELECT median(CAST(confidence AS DOUBLE)) AS m FROM checked WHERE is_valid AND decision = 'AUTO_BLOCK')
+  WHERE m < 92""")
+
+MODEL_COMPARISON_SQL = with_ctes(*DECISION_CHAIN, CONTRACT_CTES, select="""
+SELECT a.model_name, count(*) AS responses,
+  count(*) FILTER (WHERE c.is_valid) / count(*) AS valid_share,
+  count(*) FILTER (WHERE a.status = 'TIMEOUT') / count(*) AS timeout_share,
+  median(""" + _LATENCY.replace("requested_at", "a.requested_at").replace("responded_at", "a.responded_at") + """) AS median_latency_seconds,
+  CASE WHEN count(*) FILTER (WHERE c.is_valid AND d.decision IS NOT NULL) = 0 THEN NULL ELSE
+    count(*) FILTER (WHERE c.is_valid AND d.decision IS NOT NULL AND c.decision = d.decision)
+    / count(*) FILTER (WHERE c.is_valid AND d.decision IS NOT NULL) END AS agreement
+FROM agent_responses a JOIN checked c ON c.response_id = a.response_id
+LEFT JOIN decided d ON d.transaction_id = a.transaction_id
+GROUP BY a.model_name""")
