@@ -86,19 +86,28 @@ def nearby_other_count(current: DataFrame, span: int) -> DataFrame:
     return near.unionByName(rest)
 
 
-def geo_anomaly_signals(features: DataFrame, current: DataFrame) -> DataFrame:
-    """Geographic-anomaly signals per feature row (needs ``merchant_country``)."""
+def geo_anomaly_signals(features: DataFrame, current: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Geographic-anomaly signals per feature row (needs ``merchant_country``).
+
+    Customers in ``hot`` take the earlier-foreign-use look-back per day."""
     mc, home = norm_text(F.col("merchant_country")), norm_text(F.col("home_country"))
     ip = norm_text(F.col("ip_country"))
     foreign = flag(mc != home)
+    base = _timed(features).withColumn("_foreign", foreign.cast("int"))
     # Unknown times sort last so that an unbounded frame never takes them in.
     w_prior = (Window.partitionBy("customer_id").orderBy(F.col("_us").asc_nulls_last())
                      .rangeBetween(Window.unboundedPreceding, -1))
-    base = _timed(features).withColumn("_foreign", foreign)
-    prior_foreign = F.max(F.col("_foreign").cast("int")).over(w_prior)
+    if hot is None:
+        base = base.withColumn("_prior", F.max("_foreign").over(w_prior))
+    else:
+        from .hot_customers import prior_by_day
+        normal = base.join(hot, "customer_id", "left_anti").withColumn("_prior", F.max("_foreign").over(w_prior))
+        big = base.join(hot, "customer_id", "left_semi")
+        base = normal.unionByName(prior_by_day(big.filter(F.col("_us").isNotNull()), "_foreign")) \
+                     .unionByName(big.filter(F.col("_us").isNull()).withColumn("_prior", F.lit(None).cast("int")))
     base = base.withColumn(
         "no_prior_foreign",
-        F.when(F.col("_us").isNull(), True).otherwise(F.coalesce(prior_foreign, F.lit(0)) == 0))
+        F.when(F.col("_us").isNull(), True).otherwise(F.coalesce(F.col("_prior"), F.lit(0)) == 0))
     near = nearby_other_count(current, LONE_CHARGE_SPAN)
     base = base.join(near, "transaction_id", "left")
     signals = {
@@ -191,39 +200,42 @@ def age_years(birth, on_date):
     return F.year(on_date) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)
 
 
-def crypto_history(current: DataFrame) -> DataFrame:
-    """Per current crypto transaction: first crypto, repeat days and an earlier decline."""
+def crypto_history(current: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Per current crypto transaction: first crypto, repeat days and an earlier decline.
+
+    Repeat days are computed on one row per (customer, crypto day) and joined back;
+    customers in ``hot`` count their earlier crypto use per day."""
     crypto = (current.filter(F.col("mcc_code").isin(*CRYPTO_MCCS))
                      .select("transaction_id", "customer_id", "transaction_ts", "amount_usd",
                              "authorization_status")
                      .withColumn("_us", micros("transaction_ts"))
                      .withColumn("_day", F.unix_date(F.to_date(F.col("transaction_ts")))))
     timed = crypto.filter(F.col("customer_id").isNotNull() & F.col("_us").isNotNull())
-    w_before = (Window.partitionBy("customer_id").orderBy("_us")
-                      .rangeBetween(Window.unboundedPreceding, -1))
-    w_days = Window.partitionBy("customer_id").orderBy("_day")
     # Distinct earlier dates in the 7 days before t: every crypto date from t-6 to t-1
     # qualifies; date t-7 qualifies when its latest crypto time is within 7 days of t.
     daily = timed.groupBy("customer_id", "_day").agg(F.max("_us").alias("_day_last"))
+    w_days = Window.partitionBy("customer_id").orderBy("_day")
+    day_stats = daily.select(
+        "customer_id", "_day",
+        F.count(F.lit(1)).over(w_days.rangeBetween(-(REPEAT_SPAN_DAYS - 1), -1)).alias("_recent_days"),
+        F.max("_day_last").over(w_days.rangeBetween(-REPEAT_SPAN_DAYS, -REPEAT_SPAN_DAYS)).alias("_edge_last"))
     w_decline = (Window.partitionBy("customer_id", "amount_usd").orderBy("_us")
                        .rangeBetween(-DECLINE_SPAN, -1))
     declined = (F.col("authorization_status") == "DECLINED").cast("int")
-    per_row = timed.select(
-        "transaction_id", "customer_id", "_day", "_us",
-        F.count(F.lit(1)).over(w_before).alias("_earlier_crypto"),
-        F.max(declined).over(w_decline).alias("_earlier_decline"))
-    marks = daily.withColumn("_mark", F.lit(True))
-    rows = per_row.withColumn("_mark", F.lit(False))
-    both = rows.unionByName(marks, allowMissingColumns=True)
-    recent_days = F.count(F.when(F.col("_mark"), 1)).over(w_days.rangeBetween(-(REPEAT_SPAN_DAYS - 1), -1))
-    edge_last = F.max(F.when(F.col("_mark"), F.col("_day_last"))).over(
-        w_days.rangeBetween(-REPEAT_SPAN_DAYS, -REPEAT_SPAN_DAYS))
-    dated = both.select("transaction_id", "_mark", "_us", "_earlier_crypto", "_earlier_decline",
-                        recent_days.alias("_recent_days"), edge_last.alias("_edge_last")).filter(~F.col("_mark"))
+    rows = timed.withColumn("_one", F.lit(1)).withColumn("_earlier_decline", F.max(declined).over(w_decline))
+    w_before = (Window.partitionBy("customer_id").orderBy("_us")
+                      .rangeBetween(Window.unboundedPreceding, -1))
+    if hot is None:
+        counted = rows.withColumn("_prior", F.sum("_one").over(w_before))
+    else:
+        from .hot_customers import prior_by_day
+        counted = (rows.join(hot, "customer_id", "left_anti").withColumn("_prior", F.sum("_one").over(w_before))
+                       .unionByName(prior_by_day(rows.join(hot, "customer_id", "left_semi"), "_one", "sum")))
+    dated = counted.join(day_stats, ["customer_id", "_day"])
     edge = F.when(F.col("_edge_last") >= F.col("_us") - REPEAT_SPAN_DAYS * DAY, 1).otherwise(0)
     timed_out = dated.select(
         "transaction_id",
-        (F.col("_earlier_crypto") == 0).alias("first_crypto"),
+        (F.coalesce(F.col("_prior"), F.lit(0)) == 0).alias("first_crypto"),
         ((F.col("_recent_days") + edge) >= 2).alias("repeated_days"),
         flag(F.col("_earlier_decline") == 1).alias("prior_decline"))
     untimed = (crypto.filter(F.col("customer_id").isNull() | F.col("_us").isNull())
@@ -233,14 +245,14 @@ def crypto_history(current: DataFrame) -> DataFrame:
 
 
 def crypto_scam_score(features: DataFrame, current: DataFrame, cardholders: DataFrame,
-                      proximity: DataFrame) -> DataFrame:
+                      proximity: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Scam-victim score of each crypto or money-transfer feature row."""
     rows = features.filter(F.col("is_crypto_txn")).select(
         "transaction_id", "customer_id", "transaction_ts", "is_round_amount")
     dob = cardholders.select("customer_id", "date_of_birth")
     age = age_years(F.col("date_of_birth"), F.to_date(F.col("transaction_ts")))
     j = (rows.join(dob, "customer_id", "left")
-             .join(crypto_history(current), "transaction_id", "left")
+             .join(crypto_history(current, hot), "transaction_id", "left")
              .join(proximity.select("transaction_id", "inbound_funds_48h"), "transaction_id", "left"))
     signals = {
         "first_crypto": flag(F.col("first_crypto")),

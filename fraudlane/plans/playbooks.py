@@ -44,8 +44,10 @@ def card_testing_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_anomaly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geographic-anomaly playbook signals per feature row."""
+    from ..operators.hot_customers import hot_customer_list
     run = PlaybookRun(spark, data_dir, "geo_anomaly_signals")
-    return ps.geo_anomaly_signals(run.features_with_country, run.current_txns)
+    return ps.geo_anomaly_signals(run.features_with_country, run.current_txns,
+                                  hot_customer_list(run.raw_txns))
 
 
 def takeover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,10 @@ def account_event_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crypto_scam_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scam-victim score of crypto and money-transfer charges."""
+    from ..operators.hot_customers import hot_customer_list
     run = PlaybookRun(spark, data_dir, "crypto_scam_score")
-    return ps.crypto_scam_score(run.features, run.current_txns, run.cardholders, run.proximity)
+    return ps.crypto_scam_score(run.features, run.current_txns, run.cardholders, run.proximity,
+                                hot_customer_list(run.raw_txns))
 
 
 def scam_flag_followups(spark: SparkSession, data_dir: str) -> DataFrame:

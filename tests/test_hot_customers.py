@@ -41,3 +41,29 @@ def test_split_account_event_proximity_matches_reference_sql(spark, odd_dir, hot
     df = account_event_proximity(run.features, run.tables.account_events, hot)
     diffs = compare(df, odd_dir, op.ACCOUNT_EVENT_PROXIMITY_SQL)
     assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_first_foreign_use_matches_reference_sql(spark, odd_dir, hot_rows):
+    from fraudlane.operators import playbook_signals as ps
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    from fraudlane.plans.common import PlaybookRun
+    run = PlaybookRun(spark, odd_dir, "hot_geo")
+    df = ps.geo_anomaly_signals(run.features_with_country, run.current_txns,
+                                hot_customer_list(run.raw_txns, hot_rows))
+    diffs = compare(df, odd_dir, op.GEO_ANOMALY_SIGNALS_SQL)
+    assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_crypto_history_matches_reference_sql(spark, odd_dir, hot_rows):
+    from fraudlane.operators import playbook_signals as ps
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    from fraudlane.plans.common import PlaybookRun
+    run = PlaybookRun(spark, odd_dir, "hot_crypto")
+    df = ps.crypto_scam_score(run.features, run.current_txns, run.cardholders, run.proximity,
+                              hot_customer_list(run.raw_txns, hot_rows))
+    diffs = compare(df, odd_dir, op.CRYPTO_SCAM_SCORE_SQL)
+    assert not diffs, "\n".join(diffs)
