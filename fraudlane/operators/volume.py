@@ -63,3 +63,21 @@ def approx_heavy_merchants(current: DataFrame, share: float = HEAVY_SHARE) -> Da
         return counts.limit(0).select("merchant_id", F.lit(0.0).alias("approx_share"))
     return (counts.withColumn("approx_share", F.col("_n") / F.lit(float(total)))
                   .filter(F.col("approx_share") >= share).select("merchant_id", "approx_share"))
+
+
+def customer_daily_activity(current: DataFrame) -> DataFrame:
+    """Per customer and day: authorizations, amounts, outcomes and channels, the series
+    behind per-card velocity limits (grouped with partial aggregation, so a very large
+    customer adds one partial row per task and day)."""
+    rows = current.filter(F.col("customer_id").isNotNull() & F.col("transaction_ts").isNotNull())
+    status, channel = F.col("authorization_status"), F.col("channel")
+    return rows.groupBy("customer_id", F.to_date("transaction_ts").alias("txn_date")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount_usd").alias("total_amount"),
+        F.max("amount_usd").alias("max_amount"),
+        F.count(F.when(status == "APPROVED", 1)).alias("approved"),
+        F.count(F.when(status == "DECLINED", 1)).alias("declined"),
+        F.count(F.when(status == "PENDING_REVIEW", 1)).alias("pending"),
+        F.count(F.when(channel == "ONLINE", 1)).alias("online"),
+        F.count(F.when(F.col("card_present"), 1)).alias("card_present"),
+        F.countDistinct("merchant_id").alias("distinct_merchants"),
+        F.countDistinct("device_id").alias("distinct_devices"))

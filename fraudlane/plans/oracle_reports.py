@@ -257,3 +257,14 @@ SELECT a.model_name, count(*) AS responses,
 FROM agent_responses a JOIN checked c ON c.response_id = a.response_id
 LEFT JOIN decided d ON d.transaction_id = a.transaction_id
 GROUP BY a.model_name""")
+
+CUSTOMER_DAILY_ACTIVITY_SQL = with_ctes(CURRENT_TRANSACTIONS_CTE, select="""
+SELECT customer_id, CAST(transaction_ts AS DATE) AS txn_date, count(*) AS txn_count,
+  sum(amount_usd) AS total_amount, max(amount_usd) AS max_amount,
+  count(*) FILTER (WHERE authorization_status = 'APPROVED') AS approved,
+  count(*) FILTER (WHERE authorization_status = 'DECLINED') AS declined,
+  count(*) FILTER (WHERE authorization_status = 'PENDING_REVIEW') AS pending,
+  count(*) FILTER (WHERE channel = 'ONLINE') AS online,
+  count(*) FILTER (WHERE card_present) AS card_present,
+  count(DISTINCT merchant_id) AS distinct_merchants, count(DISTINCT device_id) AS distinct_devices
+FROM current_txns WHERE customer_id IS NOT NULL AND transaction_ts IS NOT NULL GROUP BY 1, 2""")

@@ -97,3 +97,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return vol.approx_heavy_merchants(PlaybookRun(spark, data_dir, "approx_heavy_merchants").current_txns)
+
+
+def customer_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and day: counts, amounts, outcomes, channels, merchants and devices."""
+    return vol.customer_daily_activity(PlaybookRun(spark, data_dir, "customer_daily_activity").current_txns)
