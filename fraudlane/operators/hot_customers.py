@@ -106,25 +106,27 @@ def with_previous_day(rows: DataFrame, max_span: int) -> DataFrame:
     return keyed.unionByName(context)
 
 
-def prior_by_day(rows: DataFrame, value: str, how: str = "max") -> DataFrame:
-    """``rows`` with ``_prior``: the max or sum of ``value`` over the customer's rows with
-    a strictly earlier ``_us`` (null when there are none), computed without a window
-    over the whole customer: per-day aggregates are accumulated over the customer's
+def prior_by_day(rows: DataFrame, value: str, how: str = "max", keys=("customer_id",),
+                 out: str = "_prior") -> DataFrame:
+    """``rows`` with ``out``: the max or sum of ``value`` over the rows of the same
+    ``keys`` with a strictly earlier ``_us`` (null when there are none), computed without
+    a window over the whole key: per-day aggregates are accumulated over the key's
     earlier days (one row per day), and a window within the day adds the same day's
     earlier rows."""
+    keys = list(keys)
     agg = F.max if how == "max" else F.sum
     keyed = rows.withColumn("_pday", F.floor(F.col("_us") / DAY_MICROS))
-    daily = keyed.groupBy("customer_id", "_pday").agg(agg(value).alias("_d"))
+    daily = keyed.groupBy(*keys, "_pday").agg(agg(value).alias("_d"))
     earlier_days = daily.select(
-        "customer_id", "_pday",
-        agg("_d").over(Window.partitionBy("customer_id").orderBy("_pday")
+        *keys, "_pday",
+        agg("_d").over(Window.partitionBy(*keys).orderBy("_pday")
                         .rowsBetween(Window.unboundedPreceding, -1)).alias("_before_day"))
-    within = agg(value).over(Window.partitionBy("customer_id", "_pday").orderBy("_us")
+    within = agg(value).over(Window.partitionBy(*keys, "_pday").orderBy("_us")
                                .rangeBetween(Window.unboundedPreceding, -1))
-    j = keyed.withColumn("_within", within).join(earlier_days, ["customer_id", "_pday"])
+    j = keyed.withColumn("_within", within).join(earlier_days, [*keys, "_pday"], "left")
     if how == "max":
         prior = F.greatest(F.col("_before_day"), F.col("_within"))
     else:
         prior = F.when(F.col("_before_day").isNull() & F.col("_within").isNull(), None).otherwise(
             F.coalesce(F.col("_before_day"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0)))
-    return j.withColumn("_prior", prior).drop("_pday", "_within", "_before_day")
+    return j.withColumn(out, prior).drop("_pday", "_within", "_before_day")

@@ -143,7 +143,8 @@ def _mcc_number(col):
     return F.expr(f"try_cast({col} AS INT)")
 
 
-def travel_evidence(features: DataFrame, current: DataFrame, bookings: DataFrame) -> DataFrame:
+def travel_evidence(features: DataFrame, current: DataFrame, bookings: DataFrame,
+                    hot: DataFrame | None = None) -> DataFrame:
     """Airline, hotel and ride evidence of travel to the transaction's country.
 
     ``features`` and ``current`` need ``merchant_country``.  Evidence rows (approved
@@ -176,11 +177,28 @@ def travel_evidence(features: DataFrame, current: DataFrame, bookings: DataFrame
                                micros("transaction_ts").alias("_us"))
                        .withColumn("_target", F.lit(True)))
     both = targets.unionByName(evidence, allowMissingColumns=True)
+    kinds = ("airline", "hotel", "ride")
     w = (Window.partitionBy("customer_id", "_country").orderBy(F.col("_us").asc_nulls_last())
                .rangeBetween(Window.unboundedPreceding, -1))
-    last = {k: F.max(F.when(F.col(f"_{k}"), F.col("_us"))).over(w) for k in ("airline", "hotel", "ride")}
-    scored = both.select("transaction_id", "_target", "_us", "_country",
-                         *[v.alias(f"_last_{k}") for k, v in last.items()]).filter("_target")
+
+    def by_window(rows):
+        last = {k: F.max(F.when(F.col(f"_{k}"), F.col("_us"))).over(w) for k in kinds}
+        return rows.select("transaction_id", "_target", "_us", "_country",
+                           *[v.alias(f"_last_{k}") for k, v in last.items()])
+
+    if hot is None:
+        scored = by_window(both).filter("_target")
+    else:
+        from .hot_customers import prior_by_day
+        big = both.join(hot, "customer_id", "left_semi")
+        split = big.filter(F.col("_us").isNotNull())
+        for k in kinds:
+            split = prior_by_day(split.withColumn(f"_v_{k}", F.when(F.col(f"_{k}"), F.col("_us"))),
+                                 f"_v_{k}", "max", ("customer_id", "_country"), f"_last_{k}")
+        split = split.select("transaction_id", "_target", "_us", "_country", *[f"_last_{k}" for k in kinds])
+        untimed = by_window(big.filter(F.col("_us").isNull()))
+        scored = (by_window(both.join(hot, "customer_id", "left_anti"))
+                  .unionByName(split).unionByName(untimed).filter("_target"))
     known = F.col("_us").isNotNull() & F.col("_country").isNotNull()
 
     def within(kind, span):

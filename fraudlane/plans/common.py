@@ -105,9 +105,10 @@ class PlaybookRun(Run):
 
     @cached_property
     def travel(self) -> DataFrame:
+        from ..operators.hot_customers import hot_customer_list
         from ..operators.playbook_signals import travel_evidence
         return travel_evidence(self.features_with_country, self.current_with_country,
-                               self.tables.flight_bookings)
+                               self.tables.flight_bookings, hot_customer_list(self.raw_txns))
 
     @cached_property
     def watch(self) -> DataFrame:

@@ -67,3 +67,16 @@ def test_split_crypto_history_matches_reference_sql(spark, odd_dir, hot_rows):
                               hot_customer_list(run.raw_txns, hot_rows))
     diffs = compare(df, odd_dir, op.CRYPTO_SCAM_SCORE_SQL)
     assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_travel_evidence_matches_reference_sql(spark, odd_dir, hot_rows):
+    from fraudlane.operators import playbook_signals as ps
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    from fraudlane.plans.common import PlaybookRun
+    run = PlaybookRun(spark, odd_dir, "hot_travel")
+    df = ps.travel_evidence(run.features_with_country, run.current_with_country, run.tables.flight_bookings,
+                            hot_customer_list(run.raw_txns, hot_rows))
+    diffs = compare(df, odd_dir, op.TRAVEL_EVIDENCE_SQL)
+    assert not diffs, "\n".join(diffs)
