@@ -285,7 +285,7 @@ def crypto_scam_score(features: DataFrame, current: DataFrame, cardholders: Data
                     flag(F.col("prior_decline")).alias("prior_decline"))
 
 
-def scam_flag_followups(decided: DataFrame, current: DataFrame) -> DataFrame:
+def scam_flag_followups(decided: DataFrame, current: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Crypto transactions within 90 days after a P-004 flag of the same customer.
 
     Flags and crypto transactions are unioned; a running max of (flag time, flag id)
@@ -299,15 +299,21 @@ def scam_flag_followups(decided: DataFrame, current: DataFrame) -> DataFrame:
                              & F.col("customer_id").isNotNull() & F.col("transaction_ts").isNotNull())
                      .select("transaction_id", "customer_id", "transaction_ts")
                      .withColumn("_us", micros("transaction_ts")))
-    both = crypto.unionByName(flags, allowMissingColumns=True)
+    both = crypto.unionByName(flags, allowMissingColumns=True).withColumn(
+        "_v", F.when(F.col("_flag_id").isNotNull(),
+                     F.struct(F.col("_us").alias("us"), F.col("_flag_id").alias("id"),
+                              F.col("_flag_ts").alias("ts"))))
     w = (Window.partitionBy("customer_id").orderBy("_us")
                .rangeBetween(Window.unboundedPreceding, -1))
-    latest = F.max(F.when(F.col("_flag_id").isNotNull(),
-                          F.struct(F.col("_us").alias("us"), F.col("_flag_id").alias("id"),
-                                   F.col("_flag_ts").alias("ts")))).over(w)
-    found = (both.select("transaction_id", "customer_id", "transaction_ts", "_us", "_flag_id",
-                         latest.alias("_flag"))
-                 .filter(F.col("_flag_id").isNull() & F.col("transaction_id").isNotNull()))
+    cols = ["transaction_id", "customer_id", "transaction_ts", "_us", "_flag_id"]
+    if hot is None:
+        found = both.select(*cols, F.max("_v").over(w).alias("_flag"))
+    else:
+        from .hot_customers import prior_by_day
+        found = (both.join(hot, "customer_id", "left_anti").select(*cols, F.max("_v").over(w).alias("_flag"))
+                 .unionByName(prior_by_day(both.join(hot, "customer_id", "left_semi"), "_v", "max",
+                                           out="_flag").select(*cols, "_flag")))
+    found = found.filter(F.col("_flag_id").isNull() & F.col("transaction_id").isNotNull())
     hit = found.filter(F.col("_flag").isNotNull()
                        & (F.col("_us") <= F.col("_flag.us") + FOLLOWUP_DAYS * DAY))
     return hit.select("transaction_id", "customer_id",

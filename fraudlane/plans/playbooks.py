@@ -75,8 +75,9 @@ def crypto_scam_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scam_flag_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crypto transactions within 90 days after a scam flag."""
+    from ..operators.hot_customers import hot_customer_list
     run = PlaybookRun(spark, data_dir, "scam_flag_followups")
-    return ps.scam_flag_followups(run.decisions, run.current_txns)
+    return ps.scam_flag_followups(run.decisions, run.current_txns, hot_customer_list(run.raw_txns))
 
 
 def watchlist_flags(spark: SparkSession, data_dir: str) -> DataFrame:

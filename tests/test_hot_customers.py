@@ -80,3 +80,18 @@ def test_split_travel_evidence_matches_reference_sql(spark, odd_dir, hot_rows):
                             hot_customer_list(run.raw_txns, hot_rows))
     diffs = compare(df, odd_dir, op.TRAVEL_EVIDENCE_SQL)
     assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_scam_followups_match_reference_sql(spark, small_dir, hot_rows):
+    import os
+
+    from fraudlane.operators import playbook_signals as ps
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    from fraudlane.plans.common import PlaybookRun
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
+    run = PlaybookRun(spark, folder, "hot_scam")
+    df = ps.scam_flag_followups(run.decisions, run.current_txns, hot_customer_list(run.raw_txns, hot_rows))
+    diffs = compare(df, folder, op.SCAM_FLAG_FOLLOWUPS_SQL)
+    assert not diffs, "\n".join(diffs)
