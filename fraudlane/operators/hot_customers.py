@@ -107,12 +107,12 @@ def with_previous_day(rows: DataFrame, max_span: int) -> DataFrame:
 
 
 def prior_by_day(rows: DataFrame, value: str, how: str = "max", keys=("customer_id",),
-                 out: str = "_prior") -> DataFrame:
+                 out: str = "_prior", inclusive: bool = False) -> DataFrame:
     """``rows`` with ``out``: the max or sum of ``value`` over the rows of the same
     ``keys`` with a strictly earlier ``_us`` (null when there are none), computed without
     a window over the whole key: per-day aggregates are accumulated over the key's
     earlier days (one row per day), and a window within the day adds the same day's
-    earlier rows."""
+    earlier rows (with ``inclusive``, also the rows at the same time)."""
     keys = list(keys)
     agg = F.max if how == "max" else F.sum
     keyed = rows.withColumn("_pday", F.floor(F.col("_us") / DAY_MICROS))
@@ -122,7 +122,7 @@ def prior_by_day(rows: DataFrame, value: str, how: str = "max", keys=("customer_
         agg("_d").over(Window.partitionBy(*keys).orderBy("_pday")
                         .rowsBetween(Window.unboundedPreceding, -1)).alias("_before_day"))
     within = agg(value).over(Window.partitionBy(*keys, "_pday").orderBy("_us")
-                               .rangeBetween(Window.unboundedPreceding, -1))
+                               .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     j = keyed.withColumn("_within", within).join(earlier_days, [*keys, "_pday"], "left")
     if how == "max":
         prior = F.greatest(F.col("_before_day"), F.col("_within"))
@@ -130,3 +130,23 @@ def prior_by_day(rows: DataFrame, value: str, how: str = "max", keys=("customer_
         prior = F.when(F.col("_before_day").isNull() & F.col("_within").isNull(), None).otherwise(
             F.coalesce(F.col("_before_day"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0)))
     return j.withColumn(out, prior).drop("_pday", "_within", "_before_day")
+
+
+def session_starts_by_day(rows: DataFrame, gap: int) -> DataFrame:
+    """``session_start`` for timed rows of hot customers, per (customer, day): the row
+    before a day's first row is the latest row of the customer's earlier days (one row
+    per day), and the running session start accumulates per day."""
+    keyed = rows.withColumn("_sday", F.floor(F.col("_us") / DAY_MICROS))
+    order = Window.partitionBy("customer_id", "_sday").orderBy("_us", "transaction_id")
+    last_of_day = keyed.groupBy("customer_id", "_sday").agg(F.max("_us").alias("_day_last"))
+    before = last_of_day.select(
+        "customer_id", "_sday",
+        F.max("_day_last").over(Window.partitionBy("customer_id").orderBy("_sday")
+                                  .rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_day_last"))
+    prev = F.coalesce(F.lag("_us").over(order), F.col("_prev_day_last"))
+    marked = (keyed.join(before, ["customer_id", "_sday"])
+                   .withColumn("_prev", prev)
+                   .withColumn("_starts", F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") >= gap))
+                   .withColumn("_start_ts", F.when(F.col("_starts"), F.col("transaction_ts"))))
+    out = prior_by_day(marked, "_start_ts", "max", out="session_start", inclusive=True)
+    return out.drop("_sday", "_prev_day_last", "_prev", "_starts", "_start_ts")

@@ -28,7 +28,9 @@ def bust_out_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer sessions split by 30-minute gaps."""
-    return vel.session_clusters(PlaybookRun(spark, data_dir, "session_clusters").current_txns)
+    from ..operators.hot_customers import hot_customer_list
+    run = PlaybookRun(spark, data_dir, "session_clusters")
+    return vel.session_clusters(run.current_txns, hot=hot_customer_list(run.raw_txns))
 
 
 def amount_deviation(spark: SparkSession, data_dir: str) -> DataFrame:

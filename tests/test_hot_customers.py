@@ -95,3 +95,15 @@ def test_split_scam_followups_match_reference_sql(spark, small_dir, hot_rows):
     df = ps.scam_flag_followups(run.decisions, run.current_txns, hot_customer_list(run.raw_txns, hot_rows))
     diffs = compare(df, folder, op.SCAM_FLAG_FOLLOWUPS_SQL)
     assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_sessions_match_reference_sql(spark, odd_dir, small_dir, hot_rows):
+    from fraudlane.operators import velocity as vel
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    for folder in (odd_dir, small_dir):
+        run = Run(spark, folder, "hot_sessions")
+        df = vel.session_clusters(run.current_txns, hot=hot_customer_list(run.raw_txns, hot_rows))
+        diffs = compare(df, folder, op.SESSION_CLUSTERS_SQL)
+        assert not diffs, "\n".join(diffs)
