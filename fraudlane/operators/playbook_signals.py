@@ -322,17 +322,43 @@ def scam_flag_followups(decided: DataFrame, current: DataFrame, hot: DataFrame |
                        .cast("int").alias("days_since_flag"))
 
 
+def established_counts(base: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """``_foreign_before``: foreign feature rows of the customer in the 365 days before.
+
+    Customers in ``hot`` count it without a customer-wide frame: each foreign row is an
+    arrival (+1) and, 365 days later, an expiry (-1), and the per-day accumulation of
+    strictly earlier events gives the count inside the window."""
+    w = (Window.partitionBy("customer_id").orderBy("_us").rangeBetween(-ESTABLISHED_SPAN, -1))
+
+    def by_frame(df):
+        return df.withColumn("_foreign_before", F.coalesce(F.sum("_foreign").over(w), F.lit(0)))
+
+    if hot is None:
+        return by_frame(base)
+    from .hot_customers import prior_by_day
+    big = base.join(hot, "customer_id", "left_semi")
+    timed = big.filter(F.col("_us").isNotNull())
+    events = (timed.withColumn("_ev", F.col("_foreign")).withColumn("_is_row", F.lit(True))
+                   .unionByName(timed.filter(F.col("_foreign") == 1)
+                                     .select("customer_id", (F.col("_us") + ESTABLISHED_SPAN).alias("_us"),
+                                             F.lit(-1).alias("_ev"), F.lit(False).alias("_is_row")),
+                                allowMissingColumns=True))
+    counted = (prior_by_day(events, "_ev", "sum", out="_foreign_before")
+               .filter("_is_row").drop("_ev", "_is_row")
+               .withColumn("_foreign_before", F.coalesce(F.col("_foreign_before"), F.lit(0))))
+    return (by_frame(base.join(hot, "customer_id", "left_anti"))
+            .unionByName(counted).unionByName(by_frame(big.filter(F.col("_us").isNull()))))
+
+
 def traveler_suppression(features: DataFrame, current: DataFrame, travel: DataFrame,
-                         watch: DataFrame) -> DataFrame:
+                         watch: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """The four frequent-traveler criteria for each geographic alert.
 
     ``features`` needs ``merchant_country``.  Established travel counts earlier foreign
     feature rows in a 365-day range frame; device continuity takes the first use of the
     device among current transactions."""
     foreign = flag(norm_text(F.col("merchant_country")) != norm_text(F.col("home_country")))
-    base = _timed(features).withColumn("_foreign", foreign.cast("int"))
-    w = (Window.partitionBy("customer_id").orderBy("_us").rangeBetween(-ESTABLISHED_SPAN, -1))
-    base = base.withColumn("_foreign_before", F.coalesce(F.sum("_foreign").over(w), F.lit(0)))
+    base = established_counts(_timed(features).withColumn("_foreign", foreign.cast("int")), hot)
     geo = base.filter(F.col("geo_mismatch_flag"))
     first_use = (current.filter(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull())
                         .groupBy("customer_id", "device_id")

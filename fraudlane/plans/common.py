@@ -125,9 +125,10 @@ class PlaybookRun(Run):
 
     @cached_property
     def suppression(self) -> DataFrame:
+        from ..operators.hot_customers import hot_customer_list
         from ..operators.playbook_signals import traveler_suppression
         return traveler_suppression(self.features_with_country, self.current_txns,
-                                    self.travel, self.watch)
+                                    self.travel, self.watch, hot_customer_list(self.raw_txns))
 
     @cached_property
     def contract(self) -> DataFrame:

@@ -107,3 +107,30 @@ def test_split_sessions_match_reference_sql(spark, odd_dir, small_dir, hot_rows)
         df = vel.session_clusters(run.current_txns, hot=hot_customer_list(run.raw_txns, hot_rows))
         diffs = compare(df, folder, op.SESSION_CLUSTERS_SQL)
         assert not diffs, "\n".join(diffs)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_established_travel_matches_reference_sql(spark, odd_dir, hot_rows):
+    from fraudlane.operators import playbook_signals as ps
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    from fraudlane.plans.common import PlaybookRun
+    run = PlaybookRun(spark, odd_dir, "hot_suppression")
+    df = ps.traveler_suppression(run.features_with_country, run.current_txns, run.travel, run.watch,
+                                 hot_customer_list(run.raw_txns, hot_rows))
+    diffs = compare(df, odd_dir, op.TRAVELER_SUPPRESSION_SQL)
+    assert not diffs, "\n".join(diffs)
+
+
+def test_established_count_expires_after_365_days(spark):
+    from pyspark.sql import functions as F
+
+    from fraudlane.operators import playbook_signals as ps
+    day = 24 * 3600 * 1_000_000
+    rows = [("C1", f"T{i}", i * 40 * day, 1 if i % 3 else 0) for i in range(30)]
+    rows += [("C1", "TT", 5 * 40 * day, 1)]
+    base = spark.createDataFrame(rows, "customer_id string, transaction_id string, _us long, _foreign int")
+    hot = F.broadcast(spark.createDataFrame([("C1",)], "customer_id string"))
+    split = {r["transaction_id"]: r["_foreign_before"] for r in ps.established_counts(base, hot).collect()}
+    frame = {r["transaction_id"]: r["_foreign_before"] for r in ps.established_counts(base, None).collect()}
+    assert split == frame and max(frame.values()) < 12
