@@ -150,3 +150,47 @@ def session_starts_by_day(rows: DataFrame, gap: int) -> DataFrame:
                    .withColumn("_start_ts", F.when(F.col("_starts"), F.col("transaction_ts"))))
     out = prior_by_day(marked, "_start_ts", "max", out="session_start", inclusive=True)
     return out.drop("_sday", "_prev_day_last", "_prev", "_starts", "_start_ts")
+
+
+def prior_moments_by_day(rows: DataFrame, value: str) -> DataFrame:
+    """``rows`` with ``_n``, ``_mean`` and ``_sd`` (sample deviation) of ``value`` over
+    the same customer's rows with a strictly earlier ``_us``, without a window over the
+    whole customer.
+
+    Count, sum and sum of squares merge across days, so per-day totals are accumulated
+    over the customer's earlier days (one row per day) and a window within the day adds
+    the same day's earlier rows.  Values are centred on the customer's mean first so the
+    sum of squares does not cancel, and a prior range of one value gives a deviation of
+    exactly zero."""
+    x = F.col(value).cast("double")
+    shift = rows.groupBy("customer_id").agg(F.avg(x).alias("_k"))
+    keyed = (rows.join(shift, "customer_id")
+                 .withColumn("_y", x - F.col("_k"))
+                 .withColumn("_pday", F.floor(F.col("_us") / DAY_MICROS)))
+    y = F.col("_y")
+    daily = keyed.groupBy("customer_id", "_pday").agg(
+        F.count(y).alias("_dn"), F.sum(y).alias("_ds1"), F.sum(y * y).alias("_ds2"),
+        F.min(x).alias("_dlo"), F.max(x).alias("_dhi"))
+    days = Window.partitionBy("customer_id").orderBy("_pday").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = daily.select(
+        "customer_id", "_pday",
+        F.sum("_dn").over(days).alias("_bn"), F.sum("_ds1").over(days).alias("_bs1"),
+        F.sum("_ds2").over(days).alias("_bs2"), F.min("_dlo").over(days).alias("_blo"),
+        F.max("_dhi").over(days).alias("_bhi"))
+    within = (Window.partitionBy("customer_id", "_pday").orderBy("_us")
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    j = (keyed.select("*", F.count(y).over(within).alias("_wn"), F.sum(y).over(within).alias("_ws1"),
+                      F.sum(y * y).over(within).alias("_ws2"), F.min(x).over(within).alias("_wlo"),
+                      F.max(x).over(within).alias("_whi"))
+              .join(earlier, ["customer_id", "_pday"], "left"))
+    n = F.coalesce(F.col("_bn"), F.lit(0)) + F.col("_wn")
+    s1 = F.coalesce(F.col("_bs1"), F.lit(0.0)) + F.coalesce(F.col("_ws1"), F.lit(0.0))
+    s2 = F.coalesce(F.col("_bs2"), F.lit(0.0)) + F.coalesce(F.col("_ws2"), F.lit(0.0))
+    one_value = F.least("_blo", "_wlo") == F.greatest("_bhi", "_whi")
+    var = F.when(one_value, F.lit(0.0)).otherwise(
+        F.greatest((s2 - s1 * s1 / F.greatest(n, F.lit(1))) / F.greatest(n - 1, F.lit(1)), F.lit(0.0)))
+    out = (j.withColumn("_n", n)
+            .withColumn("_mean", F.when(n > 0, F.col("_k") + s1 / F.greatest(n, F.lit(1))))
+            .withColumn("_sd", F.when(n >= 2, F.sqrt(var))))
+    return out.drop("_k", "_y", "_pday", "_wn", "_ws1", "_ws2", "_wlo", "_whi",
+                    "_bn", "_bs1", "_bs2", "_blo", "_bhi")

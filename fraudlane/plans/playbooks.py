@@ -35,7 +35,9 @@ def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score of each charge against the customer's earlier amounts."""
-    return vel.amount_deviation(PlaybookRun(spark, data_dir, "amount_deviation").current_txns)
+    from ..operators.hot_customers import hot_customer_list
+    run = PlaybookRun(spark, data_dir, "amount_deviation")
+    return vel.amount_deviation(run.current_txns, hot_customer_list(run.raw_txns))
 
 
 def card_testing_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,33 @@ def test_established_count_expires_after_365_days(spark):
     split = {r["transaction_id"]: r["_foreign_before"] for r in ps.established_counts(base, hot).collect()}
     frame = {r["transaction_id"]: r["_foreign_before"] for r in ps.established_counts(base, None).collect()}
     assert split == frame and max(frame.values()) < 12
+
+
+@pytest.mark.parametrize("hot_rows", [1, 40])
+def test_split_amount_deviation_matches_reference_sql(spark, odd_dir, small_dir, hot_rows):
+    from fraudlane.operators import velocity as vel
+    from fraudlane.operators.hot_customers import hot_customer_list
+    from fraudlane.plans import oracle_playbooks as op
+    for folder in (odd_dir, small_dir):
+        run = Run(spark, folder, "hot_deviation")
+        hot = hot_customer_list(run.raw_txns, hot_rows)
+        diffs = compare(vel.amount_deviation(run.current_txns, hot), folder, op.AMOUNT_DEVIATION_SQL)
+        assert not diffs, "\n".join(diffs)
+
+
+def test_split_amount_deviation_of_repeated_amounts_is_zero(spark):
+    from fraudlane.operators import velocity as vel
+    from fraudlane.operators.hot_customers import hot_customer_list
+    import datetime as dt
+    from decimal import Decimal
+    base = dt.datetime(2024, 3, 1, 23, 50)
+    # Made-up rows: one customer repeating 0.1 across midnight, then a larger charge.
+    rows = [(f"T{i}", "C1", base + dt.timedelta(minutes=5 * i), Decimal("0.10")) for i in range(6)]
+    rows.append(("T9", "C1", base + dt.timedelta(hours=2), Decimal("7.30")))
+    df = spark.createDataFrame(rows, "transaction_id string, customer_id string, "
+                                     "transaction_ts timestamp, amount_usd decimal(18,2)")
+    got = {r.transaction_id: r for r in vel.amount_deviation(df, hot_customer_list(df, 1)).collect()}
+    assert got["T0"].n_prior == 0 and got["T0"].mean_prior is None
+    assert got["T1"].sd_prior is None
+    assert all(got[f"T{i}"].sd_prior == 0.0 and got[f"T{i}"].zscore is None for i in range(2, 6))
+    assert got["T9"].n_prior == 6 and got["T9"].sd_prior == 0.0
