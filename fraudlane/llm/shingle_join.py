@@ -11,8 +11,9 @@ prefix shingles bounds the whole intersection, which discards nearly all chance
 before the other fragments are read.
 
 Groups of copies are never expanded into pairs.  Equal sets form one node.  Each node is
-first compared with the one hub that it shares most of its prefix with; nodes that turn out
-linked need no comparison among themselves, so a group of n near copies costs n comparisons.
+first compared with the one hub that it shares most of its prefix with, then, if that fails,
+with a few other members; nodes that turn out linked need no comparison among themselves, so
+the comparisons grow with the size of a group of near copies, not with its square.
 Then all pairs that still lie in different components and pass the bound are compared, so no
 link between components is lost.
 """
@@ -38,6 +39,11 @@ FRAGMENTS = 8
 BATCH_FREQUENT = 4
 MAX_FREQUENT = 500_000
 TOKEN_BITS = 62
+# Members of a group that a node not linked with its hub is compared with at once.
+MORE_HUBS = 8
+# Shingle groups of this many nodes or more carry the first shingles of each node.
+BIG_GROUP = 64
+HEAD = 64
 
 
 def ordered_sets(column: pa.Array, frequent: np.ndarray, words: int) -> Iterator[tuple]:
@@ -206,28 +212,28 @@ def shingle_components(documents: DataFrame, words: int = SHINGLE_WORDS,
             .select("x.a", "b", "x.size_a", "x.size_b"))
     links = _compared(stage, "hub", documents, best, frequent, words, percent)
 
+    # Near copies that differ too much from their hub are mostly linked with another member
+    # of the group: each is compared with a few more members, the same ones for all.
+    split = _split_groups(stage, "far", shared, links)
+    orders = [F.min(F.struct(F.xxhash64(F.lit(k), "node").alias("rank"), "node", "size")) for k in range(MORE_HUBS)]
+    members = split.filter("label = main").groupBy("token").agg(F.array_distinct(F.transform(
+        F.array(*orders), lambda x: F.struct(x["node"].alias("node"), x["size"].alias("size")))).alias("hubs"))
+    near = (split.filter("label != main").join(members, "token").withColumn("hub", F.explode("hubs"))
+            .select(*_pair("node", "size", "hub.node", "hub.size")))
+    links = links.union(_compared(stage, "far", documents, _counted(near, percent), frequent, words, percent))
+
     # Pairs whose ends are still in different components.  Within a shingle's group, the
     # nodes outside its largest component are held against all the others.
-    labels = connected_components(links)
-    labelled = (shared.join(labels, "node", "left")
-                .select("token", "node", "size", F.coalesce("component", "node").alias("label")))
-    labelled = stage.keep(labelled, "labelled")
-    parts = labelled.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (parts.groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
-                                        F.count(F.lit(1)).alias("parts"))
-             .filter("parts > 1").select("token", "main"))
-    held = stage.keep(skew_join(labelled, mixed, ["token"]), "mixed")
-    ends = [held.select("token", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "size", "label")), "main")
-            for end in "ab"]
-    across = (ends[0].filter("label_a != main").join(ends[1].drop("main"), "token")
-              .filter("label_a != label_b AND (label_b = main OR node_a < node_b)")
-              .filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"),
-                      F.when(F.col("node_a") < F.col("node_b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
-                      F.when(F.col("node_a") < F.col("node_b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"))
-              .groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
-              .filter(_possible(percent)).drop("shared"))
-    more = _compared(stage, "across", documents, across, frequent, words, percent)
+    split = _split_groups(stage, "rest", shared, links)
+    split = _with_heads(split, known, member)
+    one, other = (split.select("token", *(F.col(c).alias(f"{c}_{end}")
+                                          for c in ("node", "size", "label", "main", "head"))) for end in "xy")
+    across = (one.filter("label_x != main_x").join(other, "token")
+              .filter("label_x != label_y AND (label_y = main_y OR node_x < node_y)")
+              .filter(100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y"))
+              .filter(_heads_agree(percent))
+              .select(*_pair("node_x", "size_x", "node_y", "size_y")))
+    more = _compared(stage, "rest", documents, _counted(across, percent), frequent, words, percent)
 
     found = connected_components(links.union(more)).withColumnRenamed("node", "_node")
     placed = (member.join(found, F.col("node") == F.col("_node"), "left")
@@ -237,6 +243,54 @@ def shingle_components(documents: DataFrame, words: int = SHINGLE_WORDS,
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _pair(node: str, size: str, other: str, other_size: str) -> list:
+    """Columns of a pair, the lesser node first."""
+    first = F.col(node) < F.col(other)
+    return [F.least(node, other).alias("a"), F.greatest(node, other).alias("b"),
+            F.when(first, F.col(size)).otherwise(F.col(other_size)).alias("size_a"),
+            F.when(first, F.col(other_size)).otherwise(F.col(size)).alias("size_b")]
+
+
+def _counted(pairs: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs``, given once for each shared prefix shingle, that can be similar."""
+    return (pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
+            .filter(_possible(percent)).drop("shared"))
+
+
+def _split_groups(stage: Staging, name: str, shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``token, node, size, label, main`` of the shingles whose nodes lie in more than one
+    component of ``links``; ``label`` is the node's component, ``main`` the largest one."""
+    labelled = stage.keep(
+        shared.join(connected_components(links), "node", "left")
+        .select("token", "node", "size", F.coalesce("component", "node").alias("label")), f"{name}-labelled")
+    parts = labelled.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n"))
+    mains = (parts.groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
+                                        F.count(F.lit(1)).alias("parts"))
+             .filter("parts > 1").select("token", "main"))
+    return stage.keep(skew_join(labelled, mains, ["token"]), f"{name}-split")
+
+
+def _with_heads(split: DataFrame, sets: DataFrame, member: DataFrame) -> DataFrame:
+    """``split`` with ``head``, the first HEAD shingles of the node, in the rows of groups of
+    BIG_GROUP nodes or more, where it spares most pairs; null elsewhere."""
+    big = split.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= BIG_GROUP).select("token")
+    rows = skew_join(split.select("token", "node"), big, ["token"])
+    heads = (sets.filter(F.size("prefix") > 0).select("doc_id", F.slice("prefix", 1, HEAD).alias("head"))
+             .join(member.select("doc_id", "node"), "doc_id")
+             .join(small_side(rows.select("node").distinct()), "node", "left_semi")
+             .groupBy("node").agg(F.first("head").alias("head")))
+    return split.join(rows.join(heads, "node"), ["token", "node"], "left")
+
+
+def _heads_agree(percent: int):
+    """Whether the heads of x and y, where both are known, leave room for the similarity.
+    Beyond the head that ends first, no more can be shared than lies beyond one of them."""
+    beyond = F.greatest(*(F.col(f"size_{end}") - F.size(f"head_{end}") for end in "xy"))
+    shared = F.size(F.array_intersect("head_x", "head_y")) + beyond
+    enough = (100 + percent) * shared >= percent * (F.col("size_x") + F.col("size_y"))
+    return F.col("head_x").isNull() | F.col("head_y").isNull() | enough
+
+
 def _compared(stage: Staging, name: str, documents: DataFrame, pairs: DataFrame, frequent: np.ndarray,
               words: int, percent: int) -> DataFrame:
     pairs = stage.keep(pairs, f"{name}-pairs")
