@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import shingle_join
+from . import decontamination, divergence, line_windows, shingle_join
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by near-equal wording: ``doc_id, n_shingles, component_id``."""
     return shingle_join.shingle_components(read_table(spark, data_dir, "documents"))
+
+
+def quality_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain text counts of every document and whether its histograms fit its language."""
+    return divergence.divergence_rules(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items word for word."""
+    return decontamination.contamination(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the three-line passages that occur earlier in the corpus."""
+    return line_windows.remove_repeated_lines(read_table(spark, data_dir, "documents"))
