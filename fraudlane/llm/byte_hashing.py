@@ -48,8 +48,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers_of(BASE, size)[:n], _powers_of(INVERSE, size)[:n]
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``first row, bytes, offsets`` of runs of texts of about CHUNK_BYTES; a longer text
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``first row, bytes, offsets`` of runs of texts of at most ``size`` bytes; a longer text
     stands alone and whole.  Null texts count as empty."""
     texts = pc.fill_null(column, "").cast(pa.large_binary())
     _, ends, data = texts.buffers()
@@ -57,7 +57,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, dtype=np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
         row = stop
 
@@ -110,3 +110,16 @@ def sequence_hashes(words: np.ndarray, text: np.ndarray, n_texts: int,
     rest += counts[short].astype(np.uint64)
     return (mixed(np.concatenate([total[whole], rest])),
             np.concatenate([text[:len(total)][whole], short]))
+
+
+def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    before = np.cumsum(length) - length
+    return np.repeat(start - before, length) + np.arange(int(length.sum()))
+
+
+def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the values that stand between each two offsets."""
+    total = np.zeros(len(values) + 1, dtype=np.float64)
+    np.cumsum(values, out=total[1:])
+    return total[offsets[1:]] - total[offsets[:-1]]
