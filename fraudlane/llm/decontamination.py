@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import Staging, skew_join, small_side
+from .staging import Staging, skew_join, small_side, without_ids
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -116,5 +116,4 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``documents`` without those in which a benchmark window occurs."""
-    found = benchmark_hits(documents, benchmark, window).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    return without_ids(documents, benchmark_hits(documents, benchmark, window), "contaminated")

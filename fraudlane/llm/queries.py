@@ -41,13 +41,13 @@ def quality_by_weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as ids of SentencePiece pieces, and whether they decode to its text."""
-    encoded = piece_viterbi.encode_documents(read_table(spark, data_dir, "documents"), _piece_codec())
-    decoded = piece_viterbi.decode_documents(encoded, _piece_codec())
+    encoded = piece_viterbi.encode_documents(read_table(spark, data_dir, "documents"), piece_codec())
+    decoded = piece_viterbi.decode_documents(encoded, piece_codec())
     return decoded.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"), "token_ids",
                           F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
 
-def _piece_codec(folder: str | None = None) -> piece_viterbi.PieceCodec:
+def piece_codec(folder: str | None = None) -> piece_viterbi.PieceCodec:
     """The codec of the vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
     path = Path(folder or os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
     return piece_viterbi.PieceCodec(path.read_bytes())

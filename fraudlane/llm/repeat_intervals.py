@@ -30,13 +30,17 @@ SLAB_SUFFIXES = 150_000             # sorted at once, unless one gram has more
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``gram, hash, text, start, strings`` of each segment; ``start`` counts from the text."""
+    """``gram, hash, text, start, strings, twice`` of each segment: its least gram, a hash of all
+    its bytes, its place in its text, the strings in it, and whether it has the gram twice."""
     n = len(data) - MIN_BYTES + 1
     if n <= 0:
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+        return tuple(np.empty(0, np.int64) for _ in range(6))
     sums = bh.prefix_hashes(data)
     at = np.arange(len(data) - GRAM_BYTES + 1)
-    least = bh.range_hashes(sums, at, at + GRAM_BYTES)
+    grams = bh.range_hashes(sums, at, at + GRAM_BYTES)
+    # The low bits hold the place, so the minimum also tells which of equal grams comes first.
+    places = np.uint64((1 << len(data).bit_length()) - 1)
+    least = (grams & ~places) | at.astype(np.uint64)
     reach = 1
     while 2 * reach <= GRAMS:
         least = np.minimum(least[:-reach], least[reach:])
@@ -45,25 +49,27 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = np.zeros(n + 2, dtype=bool)
     inside[1:-1] = np.arange(n) + MIN_BYTES <= np.repeat(offsets[1:], np.diff(offsets))[:n]
     change = np.ones(n + 1, dtype=bool)
-    change[1:-1] = least[1:] != least[:-1]
+    change[1:-1] = (least[1:] ^ least[:-1]) > places
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | change))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | change))
     text = np.searchsorted(offsets, start, "right") - 1
     whole = bh.range_hashes(sums, start, end + MIN_BYTES - 1)
-    return least[start].view(np.int64), whole.view(np.int64), text, start - offsets[text], end - start
+    gram = grams[(least[start] & places).astype(np.int64)]
+    return gram.view(np.int64), whole.view(np.int64), text, start - offsets[text], end - start, least[start] != least[end - 1]
 
 
 def segment_table(documents: DataFrame) -> DataFrame:
-    """``gram, hash, doc_id, start, strings`` of all segments of the corpus."""
+    """``gram, hash, doc_id, start, strings, twice`` of all segments of the corpus."""
     def cut(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for row, data, offsets in bh.text_chunks(batch.column("text")):
-                gram, whole, text, start, strings = _segments(data, offsets)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram, whole, ids[row + text], start, strings)],
-                                                 ["gram", "hash", "doc_id", "start", "strings"])
+                gram, whole, text, start, strings, twice = _segments(data, offsets)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (gram, whole, ids[row + text], start, strings, twice.astype(bool))],
+                    ["gram", "hash", "doc_id", "start", "strings", "twice"])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, "gram long, hash long, doc_id long, start long, strings long")
+    return documents.select("doc_id", "text").mapInArrow(cut, "gram long, hash long, doc_id long, start long, strings long, twice boolean")
 
 
 def maximal_repeats(data: np.ndarray, size: np.ndarray) -> list[tuple[int, np.ndarray]]:
@@ -177,18 +183,18 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte ranges covered by strings of MIN_BYTES that occur earlier."""
     stage = Staging(documents.sparkSession, "repeats")
     segments = segment_table(documents)
-    # A segment of more strings than a gram can serve has that gram twice, and may repeat itself.
-    again = (F.col("n") > 1) | (F.col("most") > GRAMS)
-    grams = (segments.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("strings").alias("most"))
+    # A segment that has its gram twice may repeat itself.
+    again = (F.col("n") > 1) | F.col("twice")
+    grams = (segments.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"))
              .filter(again).select("gram"))
     shared = stage.keep(skew_join(segments, grams, ["gram"]), "shared")
     key = ["gram", "hash", "strings"]
     distinct = stage.keep(shared.groupBy(*key).agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                                   F.count(F.lit(1)).alias("n")), "distinct")
+                                                   F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")), "distinct")
     later = (skew_join(shared, distinct.filter("n > 1").select(*key, "first"), key)
              .filter(F.struct("doc_id", "start") > F.col("first"))
              .select("doc_id", "start", (F.col("start") + F.col("strings") + MIN_BYTES - 1).alias("end")))
-    varied = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("strings").alias("most")).filter(again)
+    varied = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).filter(again)
     wanted = stage.keep(skew_join(distinct, varied.select("gram"), ["gram"])
                         .select("gram", "first.doc_id", "first.start", "strings"), "varied")
     repeats = (repeat_groups(_segment_bytes(documents, wanted)).filter("NOT first")

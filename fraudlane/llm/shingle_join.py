@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from . import byte_hashing as bh
-from .staging import Staging, skew_join, small_side
+from .staging import Staging, skew_join, small_side, without_ids
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -303,5 +303,4 @@ def near_duplicates_removed(documents: DataFrame, words: int = SHINGLE_WORDS,
                             percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``documents`` with one document, the one of least id, of each group of linked ones.
     Documents without an id are kept."""
-    kept = shingle_components(documents, words, percent).filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_anti").select(documents.columns)
+    return without_ids(documents, shingle_components(documents, words, percent).filter("doc_id != component_id"), "near-duplicates")

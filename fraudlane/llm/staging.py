@@ -37,3 +37,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
 def small_side(df: DataFrame, most: int = MAX_BROADCAST_IDS) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most`` rows, else as it is."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def without_ids(documents: DataFrame, ids: DataFrame, job: str) -> DataFrame:
+    """``documents`` without the rows whose ``doc_id`` is in ``ids``; null ids are kept."""
+    gone = Staging(documents.sparkSession, job).keep(ids.select("doc_id").distinct(), "dropped")
+    return documents.join(small_side(gone), "doc_id", "left_anti").select(documents.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import byte_hashing as bh
+from .staging import without_ids
 
 ABSTAIN, BAD, GOOD = 0, 1, 2
 # The scorer is fitted on about this many documents, picked by a hash of their id.
@@ -206,5 +207,4 @@ def quality_scores(documents: DataFrame) -> DataFrame:
 def good_documents(documents: DataFrame) -> DataFrame:
     """``documents`` without those that the classifier rejects.  Rows that share an id are kept
     or dropped together; documents without an id are kept."""
-    rejected = quality_scores(documents).filter("NOT kept").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    return without_ids(documents, quality_scores(documents).filter("NOT kept"), "quality")
