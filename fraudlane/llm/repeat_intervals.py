@@ -14,6 +14,8 @@ the strings that occur earlier.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,8 @@ MIN_BYTES = 100
 GRAM_BYTES = 32
 GRAMS = MIN_BYTES - GRAM_BYTES + 1  # in a string of MIN_BYTES
 DEPTH = MIN_BYTES + GRAMS - 1       # bytes of an ordinary segment, and of the compared suffixes
-SLAB_SUFFIXES = 150_000             # sorted at once, unless one gram has more
+SLAB_SUFFIXES = 200_000             # handled together, unless one gram has more
+BLOCK_SUFFIXES = 10_000             # sorted together
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -72,34 +75,47 @@ def segment_table(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(cut, "gram long, hash long, doc_id long, start long, strings long, twice boolean")
 
 
-def maximal_repeats(data: np.ndarray, size: np.ndarray) -> list[tuple[int, np.ndarray]]:
+def maximal_repeats(data: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """``length, places`` of every maximal repeat of at least MIN_BYTES in segments that stand
     one after the other; each place is a position in ``data``."""
     end = np.cumsum(size)
     count = np.maximum(size - MIN_BYTES + 1, 0)
     place = bh.ranges(end - size, count)
     left = np.repeat(end, count) - place  # bytes to the end of the segment
-    padded = np.concatenate([data, np.zeros(DEPTH, np.uint8)])
-    rows = np.lib.stride_tricks.sliding_window_view(padded, DEPTH)[place]
-    rows[np.arange(DEPTH) >= left[:, None]] = 0
-    order = np.argsort(rows.view(f"V{DEPTH}").ravel(), kind="stable")
-    rows, place, left = rows[order], place[order], left[order]
     # The byte before each suffix.  Segment starts differ from everything, and so do suffixes
     # that go on beyond the compared bytes, whose repeats are reported piece by piece.
-    before = np.where(np.isin(place, end - size) | (left > DEPTH), -1 - np.arange(len(place)), padded[place - 1])
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts[end - size] = True
+    before = np.where(starts[place] | (left > DEPTH), -1 - np.arange(len(place)), data[place - 1])
+    # Only suffixes that agree in MIN_BYTES share an interval, and where they all follow the same
+    # byte, no repeat begins.
+    key = bh.range_hashes(bh.prefix_hashes(data), place, place + MIN_BYTES)
+    order = np.argsort(key)
+    first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])) if len(order) else np.empty(0, int)
+    if not len(first):
+        return
+    members = np.diff(np.append(first, len(order)))
+    varied = np.minimum.reduceat(before[order], first) != np.maximum.reduceat(before[order], first)
+    first, members = first[varied], members[varied]
+    block = np.cumsum(members) // BLOCK_SUFFIXES
+    for k in np.unique(block):
+        rows = order[bh.ranges(first[block == k], members[block == k])]
+        yield from _intervals(data, place[rows], left[rows], before[rows])
+
+
+def _intervals(data: np.ndarray, place: np.ndarray, left: np.ndarray, before: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The maximal repeats among some suffixes: sort them, and scan the interval tree."""
+    at = np.minimum(place[:, None] + np.arange(DEPTH), len(data) - 1)
+    rows = np.where(np.arange(DEPTH) < left[:, None], data[at], 0).astype(np.uint8)
+    order = np.argsort(rows.view(f"V{DEPTH}").ravel(), kind="stable")
+    rows, place, left, before = rows[order], place[order], left[order], before[order]
     differs = rows[1:] != rows[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), DEPTH)
     common = np.minimum(common, np.minimum(left[1:], left[:-1]))
     long = np.concatenate([[False], common >= MIN_BYTES, [False]])
     first, last = np.flatnonzero(~long[:-1] & long[1:]), np.flatnonzero(long[:-1] & ~long[1:])
-    if not len(first):
-        return []
-    # Where all suffixes of an outermost interval follow the same byte, none inside it is maximal.
-    bounds = np.column_stack([first, last + 1]).ravel()
-    before_padded = np.append(before, 0)
-    varied = np.minimum.reduceat(before_padded, bounds)[::2] != np.maximum.reduceat(before_padded, bounds)[::2]
     found = []
-    for lo, hi in zip(first[varied].tolist(), last[varied].tolist()):
+    for lo, hi in zip(first.tolist(), last.tolist()):
         stack = [(lo, 0)]
         for k in range(lo, hi + 1):
             depth = int(common[k]) if k < hi else 0
