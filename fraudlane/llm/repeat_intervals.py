@@ -27,7 +27,7 @@ from .staging import Staging, skew_join, small_side
 MIN_BYTES = 100
 GRAM_BYTES = 32
 GRAMS = MIN_BYTES - GRAM_BYTES + 1  # in a string of MIN_BYTES
-DEPTH = MIN_BYTES + GRAMS - 1       # bytes of an ordinary segment, and of the compared suffixes
+DEPTH = MIN_BYTES + GRAMS - 1       # greatest length of a segment
 SLAB_SUFFIXES = 200_000             # handled together, unless one gram has more
 BLOCK_SUFFIXES = 10_000             # sorted together
 
@@ -55,10 +55,17 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     change[1:-1] = (least[1:] ^ least[:-1]) > places
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | change))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | change))
+    gram = grams[(least[start] & places).astype(np.int64)]
+    twice = least[start] != least[end - 1]
+    # A run longer than one gram can cause comes from text that repeats itself.  In pieces, the
+    # same few segments stand for all of it.
+    pieces = (end - start + GRAMS - 1) // GRAMS
+    gram, twice, end = (np.repeat(x, pieces) for x in (gram, twice, end))
+    start = np.repeat(start, pieces) + GRAMS * bh.ranges(np.zeros_like(pieces), pieces)
+    end = np.minimum(end, start + GRAMS)
     text = np.searchsorted(offsets, start, "right") - 1
     whole = bh.range_hashes(sums, start, end + MIN_BYTES - 1)
-    gram = grams[(least[start] & places).astype(np.int64)]
-    return gram.view(np.int64), whole.view(np.int64), text, start - offsets[text], end - start, least[start] != least[end - 1]
+    return gram.view(np.int64), whole.view(np.int64), text, start - offsets[text], end - start, twice
 
 
 def segment_table(documents: DataFrame) -> DataFrame:
@@ -82,11 +89,10 @@ def maximal_repeats(data: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, n
     count = np.maximum(size - MIN_BYTES + 1, 0)
     place = bh.ranges(end - size, count)
     left = np.repeat(end, count) - place  # bytes to the end of the segment
-    # The byte before each suffix.  Segment starts differ from everything, and so do suffixes
-    # that go on beyond the compared bytes, whose repeats are reported piece by piece.
+    # The byte before each suffix; segment starts differ from everything.
     starts = np.zeros(len(data) + 1, dtype=bool)
     starts[end - size] = True
-    before = np.where(starts[place] | (left > DEPTH), -1 - np.arange(len(place)), data[place - 1])
+    before = np.where(starts[place], -1 - np.arange(len(place)), data[place - 1])
     # Only suffixes that agree in MIN_BYTES share an interval, and where they all follow the same
     # byte, no repeat begins.
     key = bh.range_hashes(bh.prefix_hashes(data), place, place + MIN_BYTES)
@@ -98,6 +104,7 @@ def maximal_repeats(data: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, n
     varied = np.minimum.reduceat(before[order], first) != np.maximum.reduceat(before[order], first)
     first, members = first[varied], members[varied]
     block = np.cumsum(members) // BLOCK_SUFFIXES
+    data = np.append(data, np.zeros(DEPTH, np.uint8))
     for k in np.unique(block):
         rows = order[bh.ranges(first[block == k], members[block == k])]
         yield from _intervals(data, place[rows], left[rows], before[rows])
@@ -105,8 +112,8 @@ def maximal_repeats(data: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, n
 
 def _intervals(data: np.ndarray, place: np.ndarray, left: np.ndarray, before: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """The maximal repeats among some suffixes: sort them, and scan the interval tree."""
-    at = np.minimum(place[:, None] + np.arange(DEPTH), len(data) - 1)
-    rows = np.where(np.arange(DEPTH) < left[:, None], data[at], 0).astype(np.uint8)
+    rows = np.lib.stride_tricks.sliding_window_view(data, DEPTH)[place]
+    rows[np.arange(DEPTH) >= left[:, None]] = 0
     order = np.argsort(rows.view(f"V{DEPTH}").ravel(), kind="stable")
     rows, place, left, before = rows[order], place[order], left[order], before[order]
     differs = rows[1:] != rows[:-1]
