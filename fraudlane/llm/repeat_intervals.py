@@ -136,52 +136,75 @@ def _intervals(data: np.ndarray, place: np.ndarray, left: np.ndarray, before: np
     return found
 
 
-def _slab_repeats(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(rows)
-    ids, start = (table.column(c).to_numpy() for c in ("doc_id", "start"))
-    texts = table.column("bytes").to_pylist()
-    size = np.array([len(t) for t in texts])
-    base = np.cumsum(size) - size
-    group, length, doc, at, first = ([np.empty(0, np.int64)] for _ in range(5))
-    for k, (n, place) in enumerate(maximal_repeats(np.frombuffer(b"".join(texts), np.uint8), size)):
-        segment = np.searchsorted(base, place, "right") - 1
-        d, s = ids[segment], start[segment] + place - base[segment]
-        one = np.lexsort((s, d))[0]
-        for column, values in ((group, np.full(len(d), k)), (length, np.full(len(d), n)), (doc, d), (at, s),
-                               (first, (d == d[one]) & (s == s[one]))):
-            column.append(values)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(c)) for c in (group, length, doc, at)] + [pa.array(np.concatenate(first).astype(bool))],
-        ["repeat", "length", "doc_id", "start", "first"])
-
-
-def repeat_groups(segments: DataFrame) -> DataFrame:
-    """``repeat, length, doc_id, start, first`` for each occurrence of the maximal repeats among
-    ``segments`` (``gram, doc_id, start, bytes``); ``repeat`` numbers them within a slab."""
+class _Slab:
+    """Segments of neighbouring grams, with the place of each of their bytes in the corpus."""
+
+    def __init__(self, batches: list[pa.RecordBatch]):
+        table = pa.Table.from_batches(batches)
+        self.ids, self.start = (table.column(c).to_numpy() for c in ("doc_id", "start"))
+        texts = table.column("bytes").to_pylist()
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        self.size = np.array([len(t) for t in texts])
+        self.base = np.cumsum(self.size) - self.size
+
+    def places(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        segment = np.searchsorted(self.base, place, "right") - 1
+        return self.ids[segment], self.start[segment] + place - self.base[segment]
+
+    def first(self, place: np.ndarray) -> np.ndarray:
+        """Which places are the earliest of the corpus among ``place``."""
+        doc, start = self.places(place)
+        mine = doc == doc.min()
+        return mine & (start == start[mine].min())
+
+    def occurrences(self) -> Iterator[pa.RecordBatch]:
+        for k, (length, place) in enumerate(maximal_repeats(self.data, self.size)):
+            doc, start = self.places(place)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(doc), k)), pa.array(np.full(len(doc), length)), pa.array(doc), pa.array(start), pa.array(self.first(place))],
+                ["repeat", "length", "doc_id", "start", "first"])
+
+    def later_ranges(self) -> Iterator[pa.RecordBatch]:
+        change = np.zeros(len(self.data) + 1, dtype=np.int64)
+        for length, place in maximal_repeats(self.data, self.size):
+            later = place[~self.first(place)]
+            change[later] += 1
+            change[later + length] -= 1
+        covered = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
+        edge = np.zeros(len(covered) - 1, dtype=bool)
+        edge[self.base] = True
+        begin = np.flatnonzero(covered[1:] & (~covered[:-1] | edge))
+        end = np.flatnonzero(covered[:-1] & (~covered[1:] | edge))
+        doc, start = self.places(begin)
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + end - begin)], ["doc_id", "start", "end"])
+
+
+def _scan_slabs(segments: DataFrame, result, schema: str) -> DataFrame:
+    """``result`` of every slab; all segments of a gram are in one slab."""
     def scan(batches):
-        held, suffixes, last = [], 0, None
+        held, suffixes = [], 0
         for batch in batches:
             grams = batch.column("gram").to_numpy()
+            if not len(grams):
+                continue
             strings = np.cumsum(pa.compute.binary_length(batch.column("bytes")).to_numpy() - MIN_BYTES + 1)
             row = 0
-            for cut in [*(np.flatnonzero(grams[1:] != grams[:-1]) + 1).tolist(), len(grams)] if len(grams) else []:
-                # Rows up to the cut belong to one gram, which may have begun in an earlier batch.
-                if suffixes >= SLAB_SUFFIXES and grams[cut - 1] != last:
-                    if begun < row:
-                        held.append(batch.slice(begun, row - begun))
-                    yield _slab_repeats(held)
-                    held, suffixes, begun = [], 0, row
-                elif row == 0:
-                    begun = 0
-                suffixes += int(strings[cut - 1] - (strings[row - 1] if row else 0))
-                last, row = grams[cut - 1], cut
-            if len(grams):
-                held.append(batch.slice(begun))
+            for cut in np.flatnonzero(np.append(held[-1].column("gram")[-1].as_py() if held else grams[0], grams[:-1]) != grams).tolist():
+                if suffixes + strings[cut - 1] * (cut > 0) - strings[row - 1] * (row > 0) >= SLAB_SUFFIXES:
+                    yield from result(_Slab([*held, batch.slice(row, cut - row)]))
+                    held, suffixes, row = [], 0, cut
+            held.append(batch.slice(row))
+            suffixes += int(strings[-1] - (strings[row - 1] if row else 0))
         if held:
-            yield _slab_repeats(held)
+            yield from result(_Slab(held))
 
-    return (segments.repartition("gram").sortWithinPartitions("gram")
-            .mapInArrow(scan, "repeat long, length long, doc_id long, start long, first boolean"))
+    return segments.repartition("gram").sortWithinPartitions("gram").mapInArrow(scan, schema)
+
+
+def repeat_groups(segments: DataFrame) -> DataFrame:
+    """``repeat, length, doc_id, start, first`` for each occurrence of the maximal repeats among
+    ``segments`` (``gram, doc_id, start, bytes``); ``repeat`` numbers them within a slab."""
+    return _scan_slabs(segments, _Slab.occurrences, "repeat long, length long, doc_id long, start long, first boolean")
 
 
 def _segment_bytes(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -220,8 +243,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     varied = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).filter(again)
     wanted = stage.keep(skew_join(distinct, varied.select("gram"), ["gram"])
                         .select("gram", "first.doc_id", "first.start", "strings"), "varied")
-    repeats = (repeat_groups(_segment_bytes(documents, wanted)).filter("NOT first")
-               .select("doc_id", "start", (F.col("start") + F.col("length")).alias("end")))
+    # Of each maximal repeat, all occurrences but the first.
+    repeats = _scan_slabs(_segment_bytes(documents, wanted), _Slab.later_ranges, "doc_id long, start long, end long")
     return later.union(repeats)
 
 
