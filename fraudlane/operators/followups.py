@@ -1,94 +1,55 @@
-"""Playbook follow-up steps for each matched decision.
+"""Follow-up steps of each matched decision, from the table of playbook steps.
 
-Each matched pattern expands into its playbook's recommended steps.  Steps that act on
-particular charges name them: the largest pending authorization around a card-testing
-burst, the approved test charges of the burst to reverse, and the alerted charge
-itself when it is still pending.  Charges are found with range frames over the
-customer's current transactions, restricted first to customers with a matched
-decision."""
+A step says what it acts on.  For steps that act on particular charges this finds them: the
+largest pending authorization around the alert, the approved test charges before it, or the
+alerted charge itself."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import MINUTE, micros
-from .watchlist import bounded_broadcast
 
-# Recommended steps per pattern, in playbook order: (step number, action, target).
-# Targets: LARGEST_PENDING, TEST_CHARGES, THIS_IF_PENDING, THIS, or none.
-PLAYBOOK_STEPS = {
-    "P-001": [(1, "Decline the largest pending authorization", "LARGEST_PENDING"),
-              (2, "Freeze the card and issue a replacement", None),
-              (3, "Reverse-charge all successful test transactions", "TEST_CHARGES"),
-              (4, "Notify the cardholder via the registered mobile number", None),
-              (5, "Escalate to the fraud analyst queue with priority FRAUD-HIGH", None)],
-    "P-002": [(1, "Hard decline if pending; chargeback recall if already settled", "THIS_IF_PENDING"),
-              (2, "Block the card immediately", None),
-              (3, "Verify cardholder location via app push, then SMS, then phone", None),
-              (4, "If verified fraud: open a case, file a SAFE report, request the merchant record", None),
-              (5, "Issue a replacement card", None)],
-    "P-003": [(1, "Decline the pending authorization", "THIS_IF_PENDING"),
-              (2, "Block all sessions across the customer's accounts", None),
-              (3, "Force re-authentication via an out-of-band channel", None),
-              (4, "Notify the cardholder by voice call", None),
-              (5, "Open an account-takeover investigation case", None)],
-    "P-004": [(1, "Do not auto-decline: the customer authorized the transaction", None),
-              (2, "Insert a scam-awareness interstitial in the payment flow", None),
-              (3, "Outbound call from the fraud team within 1 hour", None),
-              (4, "Provide the customer with scam reporting resources", None),
-              (5, "Log a scam-victim flag; re-trigger the interstitial on crypto for 90 days", "THIS")],
-    "P-005": [(1, "Suppress the alert and approve the transaction", "THIS")],
-}
 BURST_SPAN = 30 * MINUTE
 PENDING = "PENDING_REVIEW"
-
-
-def steps_table(spark: SparkSession) -> DataFrame:
-    rows = [(p, n, a, t) for p, steps in PLAYBOOK_STEPS.items() for n, a, t in steps]
-    return spark.createDataFrame(rows, "pattern_matched string, step_no int, action string, target string")
-
-
-def charge_targets(decided: DataFrame, current: DataFrame) -> DataFrame:
-    """Per matched decision: the largest pending charge within 30 minutes either side
-    and the approved micro charges of the 30 minutes up to it."""
-    matched = decided.filter(F.col("pattern_matched") != "NONE").select("transaction_id", "customer_id")
-    customers = matched.select("customer_id").distinct()
-    rows = (current.join(customers, "customer_id", "left_semi")
-                   .filter(F.col("transaction_ts").isNotNull())
-                   .withColumn("_us", micros("transaction_ts")))
-    w = Window.partitionBy("customer_id").orderBy("_us")
-    pending = F.when(F.col("authorization_status") == PENDING,
-                     F.struct(F.col("amount_usd").alias("a"), F.col("transaction_id").alias("id")))
+TEST_CHARGE_BELOW = 10
+
+
+def charge_targets(alerts: DataFrame, current: DataFrame) -> DataFrame:
+    """``transaction_id, pending, tests`` of each alert: the customer's largest pending charge
+    within 30 minutes either side, and the approved charges under 10 in the 30 minutes up to it.
+
+    Alerts and charges meet in half-hour slots, so no alert is held against a customer's whole
+    history; only alerts get a list, which holds half an hour of charges at most."""
+    slot = F.floor(F.col("_us") / BURST_SPAN)
+    charges = (current.select("customer_id", micros("transaction_ts").alias("_us"), "amount_usd", "authorization_status",
+                              F.col("transaction_id").alias("_charge"))
+               .filter(F.col("customer_id").isNotNull() & F.col("_us").isNotNull()).withColumn("_slot", slot))
+    times = (current.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_semi")
+             .select("transaction_id", "customer_id", micros("transaction_ts").alias("_us"))
+             .withColumn("_slot", F.explode(F.array(slot - 1, slot, slot + 1))).withColumnRenamed("_us", "_at"))
+    near = times.join(charges, ["customer_id", "_slot"]).filter(F.abs(F.col("_us") - F.col("_at")) <= BURST_SPAN)
+    pending = F.when(F.col("authorization_status") == PENDING, F.struct("amount_usd", "_charge"))
     test = F.when((F.col("authorization_status") == "APPROVED") & (F.col("amount_usd") > 0)
-                  & (F.col("amount_usd") < 10), F.col("transaction_id"))
-    found = rows.select("transaction_id", "authorization_status",
-                        F.max(pending).over(w.rangeBetween(-BURST_SPAN, BURST_SPAN)).alias("_pending"),
-                        F.array_sort(F.collect_list(test).over(w.rangeBetween(-BURST_SPAN, 0))).alias("_tests"))
-    return matched.join(found, "transaction_id", "left")
+                  & (F.col("amount_usd") < TEST_CHARGE_BELOW) & (F.col("_us") <= F.col("_at")), F.col("_charge"))
+    return near.groupBy("transaction_id").agg(F.max(pending).getField("_charge").alias("pending"),
+                                              F.array_sort(F.collect_list(test)).alias("tests"))
 
 
-def playbook_actions(decided: DataFrame, current: DataFrame, playbooks: DataFrame) -> DataFrame:
+def playbook_actions(decided: DataFrame, current: DataFrame, playbooks: DataFrame, steps: DataFrame) -> DataFrame:
     """``transaction_id, pattern_matched, step_no, action, target_transaction_ids,
-    playbook_ids`` for each step of each matched decision."""
-    spark = decided.sparkSession
-    targets = charge_targets(decided, current)
-    books = (playbooks.filter(F.col("pattern_id").isNotNull())
-                      .groupBy("pattern_id").agg(F.array_sort(F.collect_list("doc_id")).alias("playbook_ids")))
-    steps = bounded_broadcast(steps_table(spark))
-    j = (decided.filter(F.col("pattern_matched") != "NONE").select("transaction_id", "pattern_matched")
-                .join(targets, "transaction_id", "left")
-                .join(steps, "pattern_matched")
-                .join(bounded_broadcast(books), F.col("pattern_matched") == F.col("pattern_id"), "left"))
-    this = F.array(F.col("transaction_id"))
+    playbook_ids`` for each step of each matched decision.  Steps on the account have no
+    target charges."""
+    matched = decided.filter(F.col("pattern_matched") != "NONE").select("transaction_id", "pattern_matched")
+    books = (playbooks.filter(F.col("pattern_id").isNotNull()).groupBy(F.col("pattern_id").alias("pattern_matched"))
+             .agg(F.array_sort(F.collect_list("doc_id")).alias("playbook_ids")))
+    steps = steps.select(F.col("pattern_id").alias("pattern_matched"), "step_no", "acts_on", F.col("action_text").alias("action"))
     none = F.array().cast("array<string>")
-    target_ids = (F.when(F.col("target") == "LARGEST_PENDING",
-                         F.when(F.col("_pending").isNotNull(), F.array(F.col("_pending.id"))).otherwise(none))
-                   .when(F.col("target") == "TEST_CHARGES", F.coalesce(F.col("_tests"), none))
-                   .when(F.col("target") == "THIS_IF_PENDING",
-                         F.when(F.col("authorization_status") == PENDING, this).otherwise(none))
-                   .when(F.col("target") == "THIS", this)
-                   .otherwise(none))
-    return j.select("transaction_id", "pattern_matched", "step_no", "action",
-                    target_ids.alias("target_transaction_ids"),
-                    F.coalesce(F.col("playbook_ids"), none).alias("playbook_ids"))
+    targets = (F.when((F.col("acts_on") == "LARGEST_PENDING") & F.col("pending").isNotNull(), F.array("pending"))
+               .when(F.col("acts_on") == "TEST_CHARGES", F.coalesce("tests", none))
+               .when(F.col("acts_on") == "ALERTED_CHARGE", F.array("transaction_id")).otherwise(none))
+    return (matched.join(charge_targets(matched, current), "transaction_id", "left").join(steps, "pattern_matched")
+            .join(books, "pattern_matched", "left")
+            .select("transaction_id", "pattern_matched", "step_no", "action", targets.alias("target_transaction_ids"),
+                    F.coalesce("playbook_ids", none).alias("playbook_ids")))

@@ -255,7 +255,7 @@ def crypto_history(current: DataFrame, hot: DataFrame | None = None) -> DataFram
         "transaction_id",
         (F.coalesce(F.col("_prior"), F.lit(0)) == 0).alias("first_crypto"),
         ((F.col("_recent_days") + edge) >= 2).alias("repeated_days"),
-        flag(F.col("_earlier_decline") == 1).alias("prior_decline"))
+        flag((F.col("_earlier_decline") == 1) & F.col("amount_usd").isNotNull()).alias("prior_decline"))
     untimed = (crypto.filter(F.col("customer_id").isNull() | F.col("_us").isNull())
                      .select("transaction_id", F.lit(True).alias("first_crypto"),
                              F.lit(False).alias("repeated_days"), F.lit(False).alias("prior_decline")))
@@ -377,7 +377,8 @@ def traveler_suppression(features: DataFrame, current: DataFrame, travel: DataFr
     }
     met = count_true(*crit.values())
     outcome = F.when(met == 4, "SUPPRESS").when(met == 3, "REDUCE").otherwise("NONE")
-    adjusted = F.when(met == 3, F.greatest(F.col("risk_score") - SCORE_REDUCTION, F.lit(0))) \
+    adjusted = F.when((met == 3) & F.col("risk_score").isNotNull(),
+                      F.greatest(F.col("risk_score") - SCORE_REDUCTION, F.lit(0))) \
                 .otherwise(F.col("risk_score"))
     return j.select("transaction_id", *[c.alias(n) for n, c in crit.items()],
                     met.alias("criteria_met"), outcome.alias("outcome"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.flags import flag
 from ..functions.network import ipv4_to_long
 from ..functions.timecols import DAY, micros, utc_wall_clock
+from .components import connected_components
 
 # Ranges are matched through the /16 blocks they cover: each range is expanded to its
 # blocks (a /8 gives 256 rows) and joined on the block of the address, then filtered
@@ -105,35 +106,6 @@ def link_edges(current: DataFrame, proxy: DataFrame) -> DataFrame:
                    .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``node, component`` (least node id of its component) by min-label propagation
-    with pointer jumping.  Each round is a pair of joins and aggregations over the
-    edge list; lineage is cut with ``checkpoint()`` into the shared checkpoint folder
-    so a lost executor recomputes one round, not the whole history."""
-    und = edges.select(F.col("hub").alias("a"), F.col("node").alias("b")).unionByName(
-        edges.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    nodes = und.select(F.col("a").alias("node")).distinct()
-    labels = (und.groupBy("a").agg(F.min("b").alias("m"))
-                 .select(F.col("a").alias("node"), F.least(F.col("a"), F.col("m")).alias("label")))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Neighbour minimum, then jump to the label of the label.
-        neigh = (und.join(labels, und["b"] == labels["node"])
-                    .groupBy("a").agg(F.min("label").alias("nl")))
-        step = (labels.join(neigh, labels["node"] == neigh["a"], "left")
-                      .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left") \
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        hop = hop.checkpoint()
-        changed = (hop.join(labels.withColumnRenamed("label", "old"), "node")
-                      .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = hop
-        if changed == 0:
-            break
-    return nodes.join(labels, "node").select("node", F.col("label").alias("component"))
-
-
 def identity_link_clusters(current: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     # The four columns the links need are materialised once: proxy matching and both
     # kinds of edges read them, and the loop below must not replay the version
@@ -141,7 +113,7 @@ def identity_link_clusters(current: DataFrame, ip_ranges: DataFrame) -> DataFram
     slim = current.select("transaction_id", "customer_id", "device_id", "ip_address",
                           "transaction_ts").checkpoint()
     proxy = proxy_matches(slim, ip_ranges)
-    comps = connected_components(link_edges(slim, proxy).checkpoint())
+    comps = connected_components(link_edges(slim, proxy), "hub", "node")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     sized = comps.join(sizes, "component")
     return sized.filter(F.col("cluster_size") >= 2).select(

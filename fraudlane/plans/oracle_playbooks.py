@@ -238,7 +238,7 @@ SELECT transaction_id, established, travel, device_continuity, no_proxy,
   CASE established::INT + travel::INT + device_continuity::INT + no_proxy::INT
        WHEN 4 THEN 'SUPPRESS' WHEN 3 THEN 'REDUCE' ELSE 'NONE' END AS outcome,
   CAST(CASE WHEN established::INT + travel::INT + device_continuity::INT + no_proxy::INT = 3
-       THEN greatest(risk_score - 30, 0) ELSE risk_score END AS INTEGER) AS adjusted_score
+       THEN CASE WHEN risk_score IS NOT NULL THEN greatest(risk_score - 30, 0) END ELSE risk_score END AS INTEGER) AS adjusted_score
 FROM supp WHERE geo_mismatch_flag""")
 
 TRIAGE_WITH_SUPPRESSION_SQL = with_ctes(*QUEUE_CHAIN, _FEATURES_WITH_COUNTRY, _CURRENT_WITH_COUNTRY,

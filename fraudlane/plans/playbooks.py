@@ -181,4 +181,5 @@ def playbook_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow-up steps of each matched decision, naming the charges they act on."""
     from ..operators import followups
     run = PlaybookRun(spark, data_dir, "playbook_actions")
-    return followups.playbook_actions(run.decisions, run.current_txns, run.tables.playbooks)
+    return followups.playbook_actions(run.decisions, run.current_txns, run.tables.playbooks,
+                                      run.tables.playbook_steps)

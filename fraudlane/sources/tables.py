@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "card_transactions", "cardholders", "merchants", "fraud_cases", "account_events",
     "flight_bookings", "ip_ranges", "compromised_merchants", "agent_responses",
-    "fraud_labels", "playbooks",
+    "fraud_labels", "playbooks", "playbook_steps",
 )
 
 

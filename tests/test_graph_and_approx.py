@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fraudlane.operators import history, volume, watchlist
+from fraudlane.operators.components import connected_components
 from fraudlane.operators.current import current_transactions
 from fraudlane.sources.tables import Tables
 
@@ -31,10 +32,17 @@ def union_find(edges):
 def test_connected_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "e"), ("g", "h"), ("h", "a"), ("x", "y")]
     df = spark.createDataFrame(edges, "hub string, node string")
-    got = {r["node"]: r["component"] for r in watchlist.connected_components(df).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(df, "hub", "node").collect()}
     assert got == union_find(edges)
 
 
+def test_long_chain_is_one_component(spark):
+    order = [(37 * i) % 200 for i in range(200)]
+    df = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    got = connected_components(df).collect()
+    assert len(got) == 200 and {r["component"] for r in got} == {0}
+
+
 def test_identity_clusters_skip_system_devices(spark):
     from .builders import txn, txns
     rows = [txn("T1", customer="C1", device="SYSTEM", ip="N/A"), txn("T2", customer="C2", device="SYSTEM", ip="N/A"),

@@ -34,8 +34,10 @@ def test_followup_targets(spark):
     decided = spark.createDataFrame([("T", "C1", "P-001")],
                                     "transaction_id string, customer_id string, pattern_matched string")
     books = spark.createDataFrame([("B1", "P-001"), ("B2", None)], "doc_id string, pattern_id string")
-    out = {r["step_no"]: r for r in followups.playbook_actions(decided, current, books).collect()}
-    assert out[1]["target_transaction_ids"] == ["P1"]
-    assert out[3]["target_transaction_ids"] == ["A1", "A3"]
-    assert out[2]["target_transaction_ids"] == [] and out[1]["playbook_ids"] == ["B1"]
-    assert len(out) == len(followups.PLAYBOOK_STEPS["P-001"])
+    steps = spark.createDataFrame(
+        [("P-001", 1, "LARGEST_PENDING", "decline"), ("P-001", 2, "ACCOUNT", None), ("P-001", 3, "TEST_CHARGES", "reverse"),
+         ("P-001", 4, "ALERTED_CHARGE", "hold"), ("P-002", 1, "ACCOUNT", "other"), (None, 1, "ACCOUNT", "general")],
+        "pattern_id string, step_no int, acts_on string, action_text string")
+    out = {r["step_no"]: r for r in followups.playbook_actions(decided, current, books, steps).collect()}
+    assert {n: r["target_transaction_ids"] for n, r in out.items()} == {1: ["P1"], 2: [], 3: ["A1", "A3"], 4: ["T"]}
+    assert out[1]["playbook_ids"] == ["B1"] and out[3]["action"] == "reverse"
