@@ -35,7 +35,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)  # one table for each base, so that a long text does not keep its own
 def _powers_of(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from . import byte_hashing as bh
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLANK = 32
 WORD_MARK = "▁"
 
