@@ -51,17 +51,23 @@ def account_event_proximity(targets: DataFrame, events: DataFrame, hot: DataFram
                  with_previous_day(timed_hot.filter(F.col("_us").isNotNull()), max(CREDENTIAL_SPAN, FUNDS_SPAN)),
                  timed_hot.filter(F.col("_us").isNull()).withColumn("_part", F.lit(-1))
                           .withColumn("_ctx", F.lit(False))]
-    # The enrolment look-back is keyed by device, which spreads a large customer; a max
+    # Each look-back asks for the latest event so far and whether it is recent enough: a
+    # running maximum, which costs one pass however many rows the span holds.  The
+    # enrolment look-back is keyed by device, which spreads a large customer; a max
     # ignores the copied context rows, so it runs on each part as it is.
+    def latest(kind, window):
+        return F.max(F.when(F.col(kind), F.col("_us"))).over(window.rangeBetween(Window.unboundedPreceding, 0))
+
     by_d = Window.partitionBy("customer_id", "device_id").orderBy("_us")
-    enrol = F.max(F.col("_enrol").cast("int")).over(by_d.rangeBetween(-ENROLMENT_SPAN, 0))
+    by_c = Window.partitionBy("customer_id", "_part").orderBy("_us")
+    last_cred, us = latest("_cred", by_c), F.col("_us")
     out = None
     for rows in parts:
-        by_c = Window.partitionBy("customer_id", "_part").orderBy("_us")
-        last_cred = F.max(F.when(F.col("_cred"), F.col("_ev_ts"))).over(by_c.rangeBetween(-CREDENTIAL_SPAN, 0))
-        funds = F.max(F.col("_funds").cast("int")).over(by_c.rangeBetween(-FUNDS_SPAN, 0))
         got = (rows.select("transaction_id", "_target", "_ctx", "_us", "device_id",
-                           last_cred.alias("last_credential_change_ts"), funds.alias("_f"), enrol.alias("_e"))
+                           F.when(last_cred >= us - CREDENTIAL_SPAN, F.timestamp_micros(last_cred))
+                            .alias("last_credential_change_ts"),
+                           (latest("_funds", by_c) >= us - FUNDS_SPAN).cast("int").alias("_f"),
+                           (latest("_enrol", by_d) >= us - ENROLMENT_SPAN).cast("int").alias("_e"))
                    .filter(F.col("_target") & ~F.col("_ctx")))
         out = got if out is None else out.unionByName(got)
     timed = F.col("_us").isNotNull()

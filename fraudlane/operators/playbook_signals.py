@@ -325,29 +325,27 @@ def scam_flag_followups(decided: DataFrame, current: DataFrame, hot: DataFrame |
 def established_counts(base: DataFrame, hot: DataFrame | None) -> DataFrame:
     """``_foreign_before``: foreign feature rows of the customer in the 365 days before.
 
-    Customers in ``hot`` count it without a customer-wide frame: each foreign row is an
-    arrival (+1) and, 365 days later, an expiry (-1), and the per-day accumulation of
-    strictly earlier events gives the count inside the window."""
-    w = (Window.partitionBy("customer_id").orderBy("_us").rangeBetween(-ESTABLISHED_SPAN, -1))
-
-    def by_frame(df):
-        return df.withColumn("_foreign_before", F.coalesce(F.sum("_foreign").over(w), F.lit(0)))
-
-    if hot is None:
-        return by_frame(base)
-    from .hot_customers import prior_by_day
-    big = base.join(hot, "customer_id", "left_semi")
-    timed = big.filter(F.col("_us").isNotNull())
+    Each foreign row is an arrival (+1) and, 365 days later, an expiry (-1), so the running
+    sum of strictly earlier events is the count inside the window, in one pass over the
+    customer's history.  Customers in ``hot`` accumulate it per day.  Rows without a time
+    count 0."""
+    timed = base.filter(F.col("_us").isNotNull())
     events = (timed.withColumn("_ev", F.col("_foreign")).withColumn("_is_row", F.lit(True))
                    .unionByName(timed.filter(F.col("_foreign") == 1)
                                      .select("customer_id", (F.col("_us") + ESTABLISHED_SPAN).alias("_us"),
                                              F.lit(-1).alias("_ev"), F.lit(False).alias("_is_row")),
                                 allowMissingColumns=True))
-    counted = (prior_by_day(events, "_ev", "sum", out="_foreign_before")
-               .filter("_is_row").drop("_ev", "_is_row")
-               .withColumn("_foreign_before", F.coalesce(F.col("_foreign_before"), F.lit(0))))
-    return (by_frame(base.join(hot, "customer_id", "left_anti"))
-            .unionByName(counted).unionByName(by_frame(big.filter(F.col("_us").isNull()))))
+    before = Window.partitionBy("customer_id").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    if hot is None:
+        counted = events.withColumn("_foreign_before", F.sum("_ev").over(before))
+    else:
+        from .hot_customers import prior_by_day
+        counted = (events.join(hot, "customer_id", "left_anti").withColumn("_foreign_before", F.sum("_ev").over(before))
+                   .unionByName(prior_by_day(events.join(hot, "customer_id", "left_semi"), "_ev", "sum",
+                                             out="_foreign_before")))
+    untimed = base.filter(F.col("_us").isNull()).withColumn("_foreign_before", F.lit(0))
+    return (counted.filter("_is_row").drop("_ev", "_is_row").unionByName(untimed)
+            .withColumn("_foreign_before", F.coalesce(F.col("_foreign_before"), F.lit(0))))
 
 
 def traveler_suppression(features: DataFrame, current: DataFrame, travel: DataFrame,

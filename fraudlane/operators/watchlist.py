@@ -71,8 +71,10 @@ def compromised_use(current: DataFrame, compromised: DataFrame) -> DataFrame:
             .agg(F.max(F.col("compromised_from").isNotNull().cast("int")).alias("_hit")))
     timed = hit.filter(F.col("customer_id").isNotNull() & F.col("transaction_ts").isNotNull())
     timed = timed.withColumn("_us", micros("transaction_ts"))
-    w = Window.partitionBy("customer_id").orderBy("_us").rangeBetween(-COMPROMISED_SPAN, 0)
-    used = timed.select("transaction_id", flag(F.max("_hit").over(w) == 1).alias("compromised_use_90d"))
+    # The latest use so far is a running maximum, which costs one pass over the history.
+    so_far = Window.partitionBy("customer_id").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+    latest = F.max(F.when(F.col("_hit") == 1, F.col("_us"))).over(so_far)
+    used = timed.select("transaction_id", flag(latest >= F.col("_us") - COMPROMISED_SPAN).alias("compromised_use_90d"))
     rest = (hit.filter(F.col("customer_id").isNull() | F.col("transaction_ts").isNull())
                .select("transaction_id", F.lit(False).alias("compromised_use_90d")))
     return used.unionByName(rest)
