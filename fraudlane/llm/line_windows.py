@@ -53,9 +53,9 @@ def remove_repeated_lines(documents: DataFrame, lines: int = WINDOW_LINES) -> Da
     do null texts (no lines) and documents without an id.  Rows that share an id count as
     one document.  Columns already named n_lines or n_removed are replaced."""
     runs = (repeated_line_runs(documents.select("doc_id", "text"), lines)
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs")))
+            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs")))
     split = F.split("text", "\n")
-    joined = documents.drop("n_lines", "n_removed").join(runs, F.col("doc_id") == F.col("_id"), "left")
+    joined = documents.drop("n_lines", "n_removed").join(runs, "doc_id", "left")
 
     def between(i: Column) -> Column:
         start = F.coalesce(F.get("_runs", i - 1)["last"] + 1, F.lit(0))
