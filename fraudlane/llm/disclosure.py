@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form.  Each distinct
 value is a protected entity.  A term that keeps appearing beside one entity, and seldom without
 it, gives the entity away even where the value itself is gone.  Its disclosure is the share of
-the corpus's documents with the term that show it beside that entity, the probability of the
-entity given the term.  Terms above a first threshold are generalised, those above a second one
+the corpus's distinct texts with the term that show it beside that entity, the probability of
+the entity given the term.  Copies of a text count once on both sides.  Terms above a first threshold are generalised, those above a second one
 removed.
 """
 
@@ -72,22 +72,27 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest()
+
+
 def beside_entities(documents: DataFrame) -> DataFrame:
-    """``term, entity, context``: the terms around each entity.  Copies of a passage give the
-    same context, so they count once."""
+    """``term, entity, context, whole``: the terms around each entity.  Copies of a passage give
+    the same context and copies of a text the same ``whole``, so they count once."""
     def scan(batches):
         for batch in batches:
             rows = set()
             for text in batch.column("text").to_pylist():
-                for kind, start, end in entity_spans(text or ""):
+                spans = entity_spans(text or "")
+                whole = _digest(text) if spans else b""
+                for kind, start, end in spans:
                     around = text[max(0, start - CONTEXT):start] + " \n " + text[end:end + CONTEXT]
-                    value = hashlib.sha256(f"{kind}:{text[start:end].lower()}".encode()).hexdigest()
-                    context = hashlib.sha256(around.encode("utf-8", "replace")).hexdigest()
-                    rows.update((t.lower(), value, context) for t in TERM.findall(around))
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(3)],
-                                             ["term", "entity", "context"])
+                    value, context = _digest(f"{kind}:{text[start:end].lower()}"), _digest(around)
+                    rows.update((t.lower(), value, context, whole) for t in TERM.findall(around))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary() if k else pa.string()) for k in range(4)],
+                                             ["term", "entity", "context", "whole"])
 
-    return documents.select("text").mapInArrow(scan, "term string, entity string, context string")
+    return documents.select("text").mapInArrow(scan, "term string, entity binary, context binary, whole binary")
 
 
 def _blocks(terms: DataFrame):
@@ -100,23 +105,24 @@ def _blocks(terms: DataFrame):
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """``term, disclosure`` of the terms that reveal an entity."""
     spark = documents.sparkSession
-    together = (beside_entities(documents).distinct().groupBy("term", "entity").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") >= MIN_CONTEXTS).groupBy("term").agg(F.max("n").alias("n"))).checkpoint()
+    together = (beside_entities(documents).groupBy("term", "entity")
+                .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("whole").alias("n"))
+                .filter(F.col("contexts") >= MIN_CONTEXTS).groupBy("term").agg(F.max("n").alias("n"))).checkpoint()
     found = spark.createDataFrame([], "term string, disclosure double")
     for block in _blocks(together):
-        beside = {r["term"]: r["n"] for r in block}
+        beside = {r["term"] for r in block}
 
-        def count(batches, beside=beside):
+        def find(batches, beside=beside):
             for batch in batches:
-                totals: dict[str, int] = {}
-                for text in batch.column("text").to_pylist():
-                    for term in beside.keys() & set(TERM.findall((text or "").lower())):
-                        totals[term] = totals.get(term, 0) + 1
-                yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())],
-                                                 ["term", "total"])
-
-        totals = (documents.select("text").mapInArrow(count, "term string, total long")
-                  .groupBy("term").agg(F.sum("total").alias("total")))
+                terms, wholes = [], []
+                for text in set(batch.column("text").to_pylist()) - {None}:
+                    known = beside & set(TERM.findall(text.lower()))
+                    terms += known
+                    wholes += [_digest(text)] * len(known) if known else []
+                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(wholes, pa.binary())], ["term", "whole"])
+
+        totals = (documents.select("text").mapInArrow(find, "term string, whole binary")
+                  .distinct().groupBy("term").agg(F.count(F.lit(1)).alias("total")))
         found = found.union(totals.join(together, "term").select(
             "term", F.least(F.col("n") / F.col("total"), F.lit(1.0)).alias("disclosure")))
     return found.filter(F.col("disclosure") >= GENERALISE_FROM).checkpoint()

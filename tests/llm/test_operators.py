@@ -104,6 +104,14 @@ def test_personal_data_and_revealing_terms(spark):
     assert got[2] is None and got[3] == "" and "Zebulon" not in got[5] and "[EMAIL]" in got[5]
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    # An invented person, in five texts of which ten copies each exist.
+    texts = [f"case {passage(k, 8)} Zebulon zeb@mail.example {passage(k + 50, 8)}" for k in range(5)] * 10
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["term"]: r["disclosure"] for r in disclosure.revealing_terms(documents).collect()}["zebulon"] == 1.0
+    assert not any("Zebulon" in r["text"] for r in disclosure.sanitised(documents).collect())
+
+
 def test_page_text_without_surroundings(spark):
     page = ("<html><body><nav><ul><li><a href=/a>Home</a></ul></nav><article><h1>Head &amp; line</h1><p>Some  <b>bold</b>\ntext that is"
             " long enough.</p><div class='comments'><p>First!</p></div></article><footer>About</footer><script>x()</script></body></html>")
