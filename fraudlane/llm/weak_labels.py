@@ -3,7 +3,9 @@
 Overlapping heuristics each vote a text good or bad, or abstain.  Expectation-maximisation
 estimates from the votes of the whole corpus how accurate each heuristic is, and with that how
 probably good a text with given votes is.  These probabilities train a linear scorer on hashed
-features, which judges every text, also those on which most heuristics abstain.
+features of form and wording, which judges every text, also those on which most heuristics
+abstain.  Abuse in ordinary prose shows in the words alone: one heuristic knows plain insults,
+and the scorer learns the words that go with them.
 """
 
 from __future__ import annotations
@@ -27,6 +29,14 @@ MIN_WORDS = 10
 # Frequent function words of the corpus's languages.
 FUNCTION_WORDS = ("the of and to in a is that for it der die und den von zu das mit de la le les des en un que est "
                   "el y los se del las por con")
+# Insults that have no other common meaning.
+ABUSIVE_WORDS = (
+    "idiot idiots idiotic moron morons moronic imbecile imbeciles stupid dumbass scum scumbag scumbags loser losers retard retards "
+    "bastard bastards bitch bitches asshole assholes arsehole fuck fucks fucker fuckers fucking motherfucker shithead bullshit "
+    "cunt cunts whore whores slut sluts wanker wankers twat dickhead jackass "
+    "idioten vollidiot dummkopf trottel arschloch arschlöcher schlampe hurensohn wichser depp deppen missgeburt abschaum fotze "
+    "connard connards connasse salope salopes pute putes enculé enculés crétin crétins abruti abrutis bâtard bâtards "
+    "idiota idiotas imbécil imbéciles estúpido estúpida estúpidos gilipollas cabrón cabrones puta putas pendejo pendejos hijoputa")
 # Votes: measure, bad from, good up to (or, if the first is less, bad up to and good from).
 RULES = (
     ("symbols", 0.04, 0.005),         # share of bytes that are symbols such as # * $ % & | < >
@@ -36,7 +46,12 @@ RULES = (
     ("marked_words", 0.20, 0.08),     # share of words that end with a symbol or exclamation mark
     ("function_words", 0.02, 0.10),   # share of words that are function words
     ("word_bytes", 11.0, 8.0),        # mean length of the words
+    ("abusive_words", 0.004, 0.001),  # share of words that are insults
 )
+# Abuse comes with good form as often as with bad, so its votes stay out of the estimate for the
+# rules of form.  A text with a bad vote on abuse is so probably fit to keep.
+FORM_RULES = len(RULES) - 1
+FIT_IF_ABUSIVE = 0.05
 # Expected shares of abstaining, bad and good votes for bad and for good texts, and how much
 # they count against the votes of the corpus.
 EXPECTED_VOTES = np.array([[0.15, 0.30, 0.55], [0.199, 0.001, 0.80]])
@@ -47,10 +62,21 @@ for _k, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQR
                              b"\n", b".", b",", b"!?", b"|", b"#*$%&<>", b"'\"()-:;", b"@/_=+~^`\\[]{}"), start=2):
     BYTE_CLASS[list(_bytes)] = _k
 STEPS = 8
+# The scorer's words are runs of letters without regard to A-Z's case.  Their shares of a text are
+# small and count WORD_SCALE times.  Only words are used that stand in WORD_TEXTS texts of the sample
+# or more, and in bad ones by WORD_EXCESS standard deviations more often than by chance; with all
+# words the scorer would learn the sample by heart.
+WORD_BITS = 18
+WORD_SCALE = 30.0
+WORD_TEXTS = 10
+WORD_EXCESS = 5.0
+LETTER = np.arange(256) >= 128
+LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 
 def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row for each text, one column for each rule; nan where a text has too few words."""
+    """One row for each text, one column for each rule; nan where a text has too few words to
+    judge its form."""
     n = len(offsets) - 1
     start, end, text = bh.word_ranges(data, offsets)
     words = bh.range_hashes(bh.prefix_hashes(data), start, end)
@@ -58,6 +84,8 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n_bytes = np.diff(offsets)
     share = lambda flags, of: np.bincount(text, weights=flags, minlength=n) / np.maximum(of, 1)
     known = bh.word_hashes(*_joined(FUNCTION_WORDS.split()))[0]
+    plain, plain_text = _plain_words(data, offsets)
+    abusive = np.isin(plain, bh.word_hashes(*_joined(ABUSIVE_WORDS.split()))[0])
     kind = BYTE_CLASS[data]
     columns = {
         "symbols": bh.sums_by_text((kind == 10) | (kind == 11), offsets) / np.maximum(n_bytes, 1),
@@ -67,12 +95,17 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         "marked_words": share(np.isin(kind[end - 1], (9, 10, 11)), n_words),
         "function_words": share(np.isin(words, known), n_words),
         "word_bytes": share(end - start, n_words),
+        "abusive_words": np.bincount(plain_text, weights=abusive, minlength=n) / np.maximum(n_words, 1),
     }
     out = np.stack([columns[name] for name, _, _ in RULES], axis=1)
-    out[n_words < MIN_WORDS] = np.nan
+    out[n_words < MIN_WORDS, :FORM_RULES] = np.nan
     return out
 
 
+def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return bh.word_hashes(bh.UPPER_TO_LOWER[data], offsets, LETTER)
+
+
 def _seen_before(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """Each text's share of hashes that repeat an earlier one."""
     order = np.lexsort((hashes, text))
@@ -110,37 +143,40 @@ def patterns(documents: DataFrame) -> DataFrame:
 
 def good_probability(pattern: np.ndarray, n: np.ndarray, rounds: int = 100) -> dict[int, float]:
     """Expectation-maximisation over vote patterns: how probably a text with each pattern is
-    good, given that the rules err independently.  EXPECTED_VOTES counts as evidence of its own,
+    good, given that the rules of form err independently.  EXPECTED_VOTES counts as evidence of its own,
     because a bad text mostly fails one rule only and rules of one kind of fault would
     otherwise outvote the rest."""
     cast = pattern[:, None] // 3 ** np.arange(len(RULES)) % 3
-    expected = np.tile(EXPECTED_VOTES, (len(RULES), 1, 1))
+    expected = np.tile(EXPECTED_VOTES, (FORM_RULES, 1, 1))
     rates = expected.copy()
     prior = np.array([0.2, 0.8])
     for _ in range(rounds):
-        score = np.log(prior) + sum(np.log(rates[j][:, cast[:, j]]).T for j in range(len(RULES)))
+        score = np.log(prior) + sum(np.log(rates[j][:, cast[:, j]]).T for j in range(FORM_RULES))
         chance = np.exp(score - score.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         weight = chance * n[:, None]
         prior = (weight.sum(axis=0) + 1) / (n.sum() + 2)
-        for j, v in itertools.product(range(len(RULES)), (ABSTAIN, BAD, GOOD)):
+        for j, v in itertools.product(range(FORM_RULES), (ABSTAIN, BAD, GOOD)):
             rates[j][:, v] = (weight[cast[:, j] == v].sum(axis=0) + 1
                               + EXPECTED_WEIGHT * weight.sum(axis=0) * expected[j][:, v])
         rates /= rates.sum(axis=2, keepdims=True)
-    return dict(zip(pattern.tolist(), chance[:, 1].tolist()))
+    good = chance[:, 1] * np.where(cast[:, FORM_RULES] == BAD, FIT_IF_ABUSIVE, 1.0)
+    return dict(zip(pattern.tolist(), good.tolist()))
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed class triples at each byte, and one hashed feature for each measure's step."""
+def _features(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed class triples at each byte, one hashed feature for each step of the measures
+    ``values``, and the hashed words with their texts."""
     kind = BYTE_CLASS[data]
     triple = kind.copy()
     triple[1:] += 16 * kind[:-1]
     triple[2:] += 256 * kind[:-2]
     limits = np.array([[bad, good] for _, bad, good in RULES])
-    step = np.nan_to_num((measures(data, offsets) - limits.min(axis=1)) / np.ptp(limits, axis=1) * (STEPS - 2) + 1)
+    step = np.nan_to_num((values - limits.min(axis=1)) / np.ptp(limits, axis=1) * (STEPS - 2) + 1)
     step = np.clip(step, 0, STEPS - 1).astype(np.int64) + STEPS * np.arange(len(RULES)) + (1 << 20)
     hashed = lambda x: (bh.mixed(x.astype(np.uint64)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    return hashed(triple), hashed(step)
+    word, text = _plain_words(data, offsets)
+    return hashed(triple), hashed(step), (word >> np.uint64(64 - WORD_BITS)).astype(np.int64) + (1 << FEATURE_BITS), text
 
 
 def train_scorer(documents: DataFrame, good: dict[int, float], size: int = TRAINING_DOCUMENTS) -> np.ndarray:
@@ -149,25 +185,35 @@ def train_scorer(documents: DataFrame, good: dict[int, float], size: int = TRAIN
     def sparse(batches):
         for batch in batches:
             for _, data, offsets in bh.text_chunks(batch.column("text")):
-                triple, step = _features(data, offsets)
-                code = votes(measures(data, offsets)) @ 3 ** np.arange(len(RULES))
+                values = measures(data, offsets)
+                triple, step, word, text = _features(data, offsets, values)
+                code = votes(values) @ 3 ** np.arange(len(RULES))
+                first = np.searchsorted(text, np.arange(len(code) + 1))
                 for i in range(len(code)):
                     at, n = np.unique(triple[offsets[i]:offsets[i + 1]], return_counts=True)
+                    words, n_words = np.unique(word[first[i]:first[i + 1]], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([good[int(code[i])]]), pa.array([np.concatenate([at, step[i]])], pa.list_(pa.int64())),
-                         pa.array([np.concatenate([n / max(1, n.sum()), np.full(len(RULES), 1 / len(RULES))])], pa.list_(pa.float64()))],
+                        [pa.array([good[int(code[i])]]), pa.array([np.concatenate([at, step[i], words])], pa.list_(pa.int64())),
+                         pa.array([np.concatenate([n / max(1, n.sum()), np.full(len(RULES), 1 / len(RULES)),
+                                                   WORD_SCALE * n_words / max(1, n_words.sum())])], pa.list_(pa.float64()))],
                         ["good", "at", "value"])
 
+    n_weights = (1 << FEATURE_BITS) + (1 << WORD_BITS)
     cells = max(1, documents.count() // size)
     sample = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(cells)) == 0) if cells > 1 else documents
     rows = sample.select("text").mapInArrow(sparse, "good double, at array<long>, value array<double>").toArrow()
     if not len(rows):
-        return np.zeros((1 << FEATURE_BITS) + 1)
+        return np.zeros(n_weights + 1)
     target = rows.column("good").to_numpy()
     lists = rows.column("at").combine_chunks()
     row = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
     at, value = lists.flatten().to_numpy(), rows.column("value").combine_chunks().flatten().to_numpy()
-    weights, squares, bias = np.zeros(1 << FEATURE_BITS), np.full(1 << FEATURE_BITS, 1e-8), 0.0
+    texts, bad = np.bincount(at, minlength=n_weights), np.bincount(at, 1 - target[row], n_weights)
+    share = 1 - target.mean()
+    telling = (texts >= WORD_TEXTS) & (bad - share * texts > WORD_EXCESS * np.sqrt(share * (1 - share) * texts))
+    known = (at < 1 << FEATURE_BITS) | telling[at]
+    row, at, value = row[known], at[known], value[known]
+    weights, squares, bias = np.zeros(n_weights), np.full(n_weights, 1e-8), 0.0
     for _ in range(150):
         score = np.bincount(row, weights=weights[at] * value, minlength=len(rows)) + bias
         error = 1 / (1 + np.exp(-score)) - target
@@ -191,10 +237,12 @@ def quality_scores(documents: DataFrame) -> DataFrame:
     def score(batches):
         for batch in batches:
             for row, data, offsets in bh.text_chunks(batch.column("text")):
-                triple, step = _features(data, offsets)
                 values = measures(data, offsets)
+                triple, step, word, text = _features(data, offsets, values)
+                n_words = np.bincount(text, minlength=len(values))
                 linear = (bh.sums_by_text(weights[triple], offsets) / np.maximum(np.diff(offsets), 1)
-                          + weights[step].mean(axis=1) + weights[-1])
+                          + weights[step].mean(axis=1) + weights[-1]
+                          + WORD_SCALE * np.bincount(text, weights[word], len(values)) / np.maximum(n_words, 1))
                 chance = 1 / (1 + np.exp(-linear))
                 label = [good[int(k)] for k in votes(values) @ 3 ** np.arange(len(RULES))]
                 kept = (chance >= 0.5) & (bh.sums_by_text(bh.NOT_SPACE[data], offsets) > 0)

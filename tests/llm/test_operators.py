@@ -94,6 +94,14 @@ def test_quality_rules_and_classifier(spark):
     assert weak_labels.quality_scores(documents.limit(0)).count() == 0
 
 
+def test_abuse_in_ordinary_prose(spark):
+    # Made-up prose with insults put in for the test.
+    texts = [passage(k, 150) for k in range(100)]
+    texts += [passage(k, 75) + " You idiot, you moron! " + passage(k + 500, 75) for k in range(100, 130)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in weak_labels.quality_scores(documents).collect() if r["kept"]} == set(range(100))
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Invented people and numbers.
     texts = ["write to ann@mail.example or +1 (555) 010-9999 now", "4111 1111 1111 1111 and 10.0.0.1, not 10.0.0.999", None, ""]
