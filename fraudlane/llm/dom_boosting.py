@@ -32,6 +32,8 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head title script style template noscript iframe svg select button textarea".split())
+# All that a head can hold; anything else ends it, because its end tag may be left out.
+HEAD_TAGS = frozenset("head base link meta title script style template noscript".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 OTHER_TAGS = frozenset("nav aside footer form".split())
 # Words of tags, classes, ids and roles, by what they tell of an element.
@@ -68,6 +70,8 @@ class _Page(HTMLParser):
         return j
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden and tag not in HEAD_TAGS:
+            self._close_open("head", HIDDEN - {"head"})
         if tag in BLOCKS:
             self.fresh = True
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th") or self.open[-1][0] == "p":
@@ -106,6 +110,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._close_open("head", frozenset())
         if self.hidden:
             return
         if self.fresh or self.texts[-1][0] != self.open[-1][1]:

@@ -129,6 +129,12 @@ def test_page_text_without_surroundings(spark):
     assert got[0] == "Head & line\nSome bold text that is long enough." and got[20] == got[21] == ""
 
 
+def test_page_whose_head_is_not_closed():
+    for body in ("<body><p>Seen</p>", "<p>Seen", "<span>Seen</span>", "Seen"):
+        _, blocks, _ = dom_boosting.page_elements(f"<html><head><title>No</title><template><p>No</p></template><meta name=a>{body}")
+        assert [b for b in blocks if b] == ["Seen"]
+
+
 def test_separators_across_blocks(spark, tmp_path):
     tokens = np.array([5, 6, 0, 0, 7, 8, 9, 10, 11, 0, 12, 13], dtype=np.uint16)
     (tmp_path / "a.bin").write_bytes(tokens.tobytes())
