@@ -21,7 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out passages of three lines that occur earlier, and drops documents of which
+    """Cuts out passages of whole lines that occur earlier, and drops documents of which
     nothing is left."""
     cut = line_windows.remove_repeated_lines(docs)
     left = cut.filter((F.col("n_removed") == 0) | (F.trim("text") != ""))

@@ -1,4 +1,5 @@
-"""Removal of passages that repeat across the corpus, found as windows of three lines."""
+"""Removal of passages that repeat across the corpus, found as windows of three lines, or of
+fewer where these are long or the whole document."""
 
 from __future__ import annotations
 
@@ -8,22 +9,35 @@ from pyspark.sql import functions as F
 from .staging import skew_join
 
 WINDOW_LINES = 3
+# Fewer lines are a window of their own if they hold more words than this.
+MANY_WORDS = 50
 
 
 def _line_windows(documents: DataFrame, lines: int) -> DataFrame:
     """``doc_id, first, last, hash_a, hash_b`` for every run of ``lines`` consecutive lines
-    that are not blank.  Blank lines between them belong to the run."""
-    filled = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(F.trim(x).alias("words"), i.alias("at"))),
-                      lambda x: x["words"] != "")
-    rows = documents.select("doc_id", filled.alias("filled")).filter(F.size("filled") >= lines)
+    that are not blank, and for shorter runs that just exceed MANY_WORDS or are all the document
+    has.  Blank lines between them belong to the run."""
+    filled = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+        F.trim(x).alias("words"), i.alias("at"), F.size(F.split(F.trim(x), r"\s+")).alias("n"))), lambda x: x["words"] != "")
+    rows = documents.select("doc_id", filled.alias("filled")).filter(F.size("filled") > 0)
 
-    def window(i: Column) -> Column:
-        inside = [F.get("filled", i + k)["words"] for k in range(lines)]
-        return F.struct(F.get("filled", i)["at"].alias("first"), F.get("filled", i + lines - 1)["at"].alias("last"),
-                        F.xxhash64(*inside).alias("hash_a"), F.xxhash64(F.lit(1), *inside).alias("hash_b"))
+    def window(i: Column, length: int) -> Column:
+        inside = [F.get("filled", i + k) for k in range(length)]
+        total = lambda some: sum((x["n"] for x in some), F.lit(0))
+        if length < lines:
+            wanted = (((total(inside) > MANY_WORDS) & (total(inside[:-1]) <= MANY_WORDS))
+                      | ((i == 0) & (F.size("filled") == length)))
+        else:  # lines that are windows of their own need no common one
+            wanted = (i + length <= F.size("filled")) & (F.least(*(x["n"] for x in inside), F.lit(MANY_WORDS + 1)) <= MANY_WORDS
+                                                         if lines > 1 else F.lit(True))
+        words = [x["words"] for x in inside]
+        return F.when(wanted, F.struct(inside[0]["at"].alias("first"), inside[-1]["at"].alias("last"),
+                                       F.xxhash64(*words).alias("hash_a"), F.xxhash64(F.lit(1), *words).alias("hash_b")))
 
-    starts = F.sequence(F.lit(0), F.size("filled") - lines)
-    return rows.select("doc_id", F.explode(F.transform(starts, window)).alias("w")).select("doc_id", "w.*")
+    starts = F.sequence(F.lit(0), F.size("filled") - 1)
+    found = F.flatten(F.transform(starts, lambda i: F.array(*(window(i, k) for k in range(1, lines + 1)))))
+    return (rows.select("doc_id", F.explode(F.filter(found, lambda w: w.isNotNull())).alias("w"))
+            .select("doc_id", "w.*"))
 
 
 def repeated_line_runs(documents: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
@@ -49,8 +63,7 @@ def remove_repeated_lines(documents: DataFrame, lines: int = WINDOW_LINES) -> Da
     ``n_lines`` and ``n_removed``, the lines before and those taken out.
 
     Lines are compared without the blanks around them.  The first occurrence of a window
-    stays.  A text of fewer than ``lines`` filled lines has no window and stays as it is, as
-    do null texts (no lines) and documents without an id.  Rows that share an id count as
+    stays.  Null texts (no lines), blank ones and documents without an id stay as they are.  Rows that share an id count as
     one document.  Columns already named n_lines or n_removed are replaced."""
     runs = (repeated_line_runs(documents.select("doc_id", "text"), lines)
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs")))

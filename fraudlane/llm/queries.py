@@ -30,7 +30,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the three-line passages that occur earlier in the corpus."""
+    """Every document without the passages of whole lines that occur earlier in the corpus."""
     return line_windows.remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

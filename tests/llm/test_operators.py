@@ -72,6 +72,13 @@ def test_repeated_lines(documents):
     assert got[11]["n_removed"] == 0 and got[5]["text"] is None and got[6]["text"] == ""
 
 
+def test_repeated_passages_of_fewer_than_three_lines(spark):
+    long, half, other = passage(1, 60), passage(2, 30), passage(3, 30)
+    texts = [f"{long}\nown\n{half}\n{other}\nend", f"new\n{long}", f"{half}\n{other}\nnew", f"{half}\nnew\nnewer", "a b\nc", "a b\nc", "c"]
+    got = line_windows.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == [texts[0], "new", "new", texts[3], texts[4], "", "c"]
+
+
 def test_contamination(spark, documents):
     items = spark.createDataFrame([("a", passage(2, 12)), ("b", "TWO words"), ("c", None), ("d", passage(9, 30))],
                                   "item_id string, text string")
