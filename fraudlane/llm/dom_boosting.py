@@ -25,7 +25,8 @@ TREES, DEPTH, BINS, RATE = 40, 3, 32, 0.3
 # A change between outside, content and excluded costs so much log-odds.
 CHANGE_COST = 2.0
 # Words of menus, comments, notices and the like weigh this much against an element and all
-# inside it, because training pages may lack them.
+# inside it, because training pages may lack them.  They say nothing against an element that holds
+# the article or most of the text, such as a body of class "has-sidebar"; there the trees decide.
 UNWANTED_ODDS = 15.0
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form
@@ -161,11 +162,21 @@ def _shares(x: np.ndarray) -> np.ndarray:
                             size / (page + 1), x[:, 9:]])
 
 
-def _unwanted(page: _Page) -> np.ndarray:
-    """Whether an element, or one around it, has words of a kind other than content."""
-    out = [False] * len(page.tags)
+def _unwanted(page: _Page, size: np.ndarray) -> np.ndarray:
+    """Whether an element, or one around it, has words of a kind other than content and holds
+    neither the page's largest article nor most of its text, or of the article's; ``size`` is the
+    text inside each element."""
+    marked = [k for k, tag in enumerate(page.tags) if tag in CONTENT_TAGS]
+    core = max(marked, key=lambda k: size[k], default=0)
+    holds, up = set(), core
+    while up >= 0:
+        holds.add(up)
+        up = page.parents[up]
+    inside, out = [k == core for k in range(len(page.tags))], [False] * len(page.tags)
     for k in range(1, len(out)):
-        out[k] = out[page.parents[k]] or any(_word_groups(page.words[k])[1:])
+        inside[k] = inside[k] or inside[page.parents[k]]
+        spared = k in holds or (inside[k] and 2 * size[k] > size[core])
+        out[k] = out[page.parents[k]] or (not spared and any(_word_groups(page.words[k])[1:]))
     return np.array(out)
 
 
@@ -279,7 +290,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 read = [page_elements(html or "") for html in part.column("html").to_pylist()]
                 x = np.concatenate([r[2] for r in read])
                 odds = tree_odds(_shares(x), trees) if trees else 4 * x[:, -2 * len(WORD_GROUPS)] - 2
-                odds -= UNWANTED_ODDS * np.concatenate([_unwanted(page) for page, _, _ in read])
+                odds -= UNWANTED_ODDS * np.concatenate([_unwanted(page, rows[:, 0]) for page, _, rows in read])
                 texts, at = [], 0
                 for page, blocks, rows in read:
                     chosen = decode(page.parents, odds[at:at + len(rows)].tolist())

@@ -136,6 +136,21 @@ def test_page_text_without_surroundings(spark):
     assert got[0] == "Head & line\nSome bold text that is long enough." and got[20] == got[21] == ""
 
 
+def test_page_words_on_wrappers(spark):
+    inner = (f"<nav><ul><li><a href=/a>Home</a></ul></nav>%s<h1>Head</h1><p>{passage(1, 60)}</p><p>{passage(2, 60)}</p>"
+             "<div class='comments'><p>First!</p></div>%s<footer>About</footer>")
+    plain = "<html><body>" + inner % ("<article>", "</article>") + "</body></html>"
+    wrapped = ["<body class='has-sidebar'>" + inner % ("<article>", "</article>"),
+               "<body><form>" + inner % ("<article>", "</article>") + "</form>",
+               "<body>" + inner % ("<div class='content-with-sidebar'><article>", "</article></div>"),
+               "<body>" + inner % ("<main><div class='content-with-sidebar'>", "</div></main>"),
+               "<body class='has-sidebar'>" + inner % ("<div>", "</div>")]
+    rows = [(i, "u", page) for i, page in enumerate(wrapped + [plain] * 40)]
+    got = {r["page_id"]: r["text"] for r in dom_boosting.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(6)] == [f"Head\n{passage(1, 60)}\n{passage(2, 60)}"] * 6
+
+
 def test_page_whose_head_is_not_closed():
     for body in ("<body><p>Seen</p>", "<p>Seen", "<span>Seen</span>", "Seen"):
         _, blocks, _ = dom_boosting.page_elements(f"<html><head><title>No</title><template><p>No</p></template><meta name=a>{body}")
