@@ -101,7 +101,7 @@ def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 def prefix_table(documents: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
     """``doc_id, size, sum_a, sum_b, prefix``: the size of each document's set, two hashes of
-    it, and its prefix.  Of equal sets met in one task only the first has a prefix."""
+    it, and its prefix.  Of equal sets met in one task only the first with an id has a prefix."""
     def build(batches):
         seen: set[tuple[int, int, int]] = set()
         for batch in batches:
@@ -115,10 +115,12 @@ def prefix_table(documents: DataFrame, frequent: np.ndarray, words: int, percent
                     np.cumsum(bh.mixed(tokens.astype(np.uint64) ^ np.uint64(salt)), out=total[1:])
                     sums.append((total[end] - total[end - size]).astype(np.int64))
                 length = _prefix_lengths(size, percent)
+                named = ids.slice(row, n).is_valid().to_pylist()
                 for i, key in enumerate(zip(size.tolist(), sums[0].tolist(), sums[1].tolist())):
-                    if key in seen:
+                    if key in seen or not named[i]:
                         length[i] = 0
-                    seen.add(key)
+                    else:
+                        seen.add(key)
                 rank = np.arange(len(tokens)) - np.repeat(end - size, size)
                 prefix = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),

@@ -52,6 +52,13 @@ def test_near_duplicates(documents, rows):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in label if label[i] == i}
 
 
+def test_near_copies_of_a_text_that_also_lacks_an_id(spark):
+    text = passage(1, 120)
+    documents = spark.createDataFrame([(None, text), (1, text), (2, text + " more")], "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.shingle_components(documents).collect()}
+    assert got == {None: None, 1: 1, 2: 1}
+
+
 def test_repeated_strings(documents, rows):
     seen, expected = set(), {}
     for i, text in rows:
