@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (decontamination, disclosure, divergence, dom_boosting, line_windows, piece_viterbi,
-               repeat_intervals, shingle_join, weak_labels)
+               repeat_intervals, shingle_join, term_treap, weak_labels)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,8 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and the hash of the rest."""
     kept = repeat_intervals.without_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents whose words fit each benchmark item best."""
+    return term_treap.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
