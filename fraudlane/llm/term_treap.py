@@ -30,7 +30,7 @@ from .staging import Staging
 IN_TERM = np.zeros(256, dtype=bool)
 IN_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 # Words of a segment, about.
-SEGMENT_WORDS = 1 << 21
+SEGMENT_WORDS = 1 << 19
 # Characters of items whose terms are held at once; more items take several passes over the index.
 ITEM_CHARS = 1 << 24
 # Items searched side by side in a segment, and ranges of each that are halved in one step.
