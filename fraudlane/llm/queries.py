@@ -41,8 +41,7 @@ def quality_by_weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as ids of SentencePiece pieces, and whether they decode to its text."""
-    encoded = piece_viterbi.encode_documents(read_table(spark, data_dir, "documents"), piece_codec())
-    decoded = piece_viterbi.decode_documents(encoded, piece_codec())
+    decoded = piece_viterbi.encode_documents(read_table(spark, data_dir, "documents"), piece_codec(), decoded=True)
     return decoded.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"), "token_ids",
                           F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
@@ -55,7 +54,7 @@ def piece_codec(folder: str | None = None) -> piece_viterbi.PieceCodec:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document, by kind and place."""
-    found = disclosure.find_spans(read_table(spark, data_dir, "documents"))
+    found = disclosure.find_spans(read_table(spark, data_dir, "documents"), columns=["doc_id"])
     place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*disclosure.KINDS))
