@@ -34,7 +34,7 @@ SEGMENT_WORDS = 1 << 19
 # Characters of items whose terms are held at once; more items take several passes over the index.
 ITEM_CHARS = 1 << 24
 # Items searched side by side in a segment, and ranges of each that are halved in one step.
-SIDE_BY_SIDE = 256
+SIDE_BY_SIDE = 64
 WAVE = 64
 SEGMENT = "doc_ids array<long>, terms binary, df binary, mask binary, top binary, term binary, document binary"
 
@@ -102,6 +102,14 @@ def treap(row: np.ndarray, column: np.ndarray, impact: np.ndarray) -> dict[str,
             "term": row[cells].astype(np.uint32), "document": column[cells].astype(np.uint32)}
 
 
+def _packed(x: np.ndarray) -> bytes:
+    return x.nbytes.to_bytes(8, "little") + pa.compress(x.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Buffer, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), codec="zstd"), dtype=kind)
+
+
 def _segment(ids: list, words: np.ndarray, text: np.ndarray, size: CorpusSize) -> pa.RecordBatch:
     order = sorted(range(len(ids)), key=lambda k: (ids[k] is None, ids[k] or 0))
     place = np.empty(len(ids), dtype=np.int64)
@@ -113,7 +121,7 @@ def _segment(ids: list, words: np.ndarray, text: np.ndarray, size: CorpusSize) -
     norm = 75 + 25 * length * size.documents // size.terms
     parts = treap(row, column, 1_000_000_000 * often // (1000 * often + 12 * norm[column]))
     parts = {"terms": terms, "df": np.bincount(row).astype(np.uint32)} | parts
-    return pa.RecordBatch.from_arrays([pa.array([[ids[k] for k in order]], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in parts.values())],
+    return pa.RecordBatch.from_arrays([pa.array([[ids[k] for k in order]], pa.list_(pa.int64())), *(pa.array([_packed(x)], pa.binary()) for x in parts.values())],
                                       ["doc_ids", *parts])
 
 
@@ -239,7 +247,7 @@ def best_documents(segment: dict[str, np.ndarray], rows: Rows, top: int) -> tupl
 def _arrays(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
     kinds = {"terms": np.uint64, "df": np.uint32, "mask": np.uint8, "top": np.uint32, "term": np.uint32, "document": np.uint32}
     for k in range(len(batch)):
-        yield {name: np.frombuffer(batch.column(name)[k].as_buffer(), dtype=kinds[name]) for name in batch.schema.names if name in kinds}
+        yield {name: _unpacked(batch.column(name)[k].as_buffer(), kinds[name]) for name in batch.schema.names if name in kinds}
 
 
 def _item_blocks(items: DataFrame) -> Iterator[pa.Table]:
