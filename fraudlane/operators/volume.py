@@ -33,6 +33,30 @@ def device_first_seen(raw: DataFrame) -> DataFrame:
         F.countDistinct("transaction_id").alias("uses"))
 
 
+# Charges that merchants start themselves carry this in place of a device.
+RECURRING_DEVICE = "SYSTEM"
+
+
+def merchant_device_spread(current: DataFrame, raw: DataFrame, min_devices: int = 3) -> DataFrame:
+    """Merchants and days on which at least ``min_devices`` devices were used for the first time
+    by their customers, with the customers behind them and the merchant's volume that day.
+
+    Each charge is marked by a join with the first uses, so the merchant's volume and its first
+    uses come from one aggregation, and a busy merchant arrives partially summed."""
+    first = (device_first_seen(raw).filter(F.col("device_id") != RECURRING_DEVICE)
+             .select("customer_id", "device_id", F.col("first_seen_ts").alias("transaction_ts"), F.lit(True).alias("_first")))
+    rows = current.filter(F.col("merchant_id").isNotNull() & F.col("transaction_ts").isNotNull())
+    marked = (rows.select("merchant_id", "customer_id", "device_id", "transaction_ts")
+              .join(first, ["customer_id", "device_id", "transaction_ts"], "left"))
+    daily = marked.groupBy("merchant_id", F.to_date("transaction_ts").alias("txn_date")).agg(
+        F.count_distinct(F.when(F.col("_first"), F.col("device_id"))).alias("new_devices"),
+        F.count_distinct(F.when(F.col("_first"), F.col("customer_id"))).alias("new_device_customers"),
+        F.count(F.lit(1)).alias("txn_count"), F.count("_first").alias("_uses"))
+    return (daily.filter(F.col("new_devices") >= min_devices)
+            .select("merchant_id", "txn_date", "new_devices", "new_device_customers", "txn_count",
+                    (F.col("_uses") / F.col("txn_count")).alias("new_device_share")))
+
+
 def approx_distinct_devices(current: DataFrame) -> DataFrame:
     rows = current.filter(F.col("merchant_id").isNotNull() & F.col("transaction_ts").isNotNull()
                           & F.col("device_id").isNotNull())

@@ -106,6 +106,19 @@ SELECT customer_id, device_id, min(transaction_ts) AS first_seen_ts, max(transac
 FROM card_transactions
 WHERE customer_id IS NOT NULL AND device_id IS NOT NULL AND transaction_ts IS NOT NULL GROUP BY 1, 2"""
 
+MERCHANT_DEVICE_SPREAD_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_CTE},
+first_uses AS (
+  SELECT t.transaction_id FROM current_txns t WHERE t.device_id <> 'SYSTEM' AND t.transaction_ts =
+    (SELECT min(e.transaction_ts) FROM card_transactions e WHERE e.customer_id = t.customer_id AND e.device_id = t.device_id))
+SELECT merchant_id, CAST(transaction_ts AS DATE) AS txn_date,
+  count(DISTINCT device_id) FILTER (transaction_id IN (FROM first_uses)) AS new_devices,
+  count(DISTINCT customer_id) FILTER (transaction_id IN (FROM first_uses)) AS new_device_customers,
+  count(*) AS txn_count,
+  (count(*) FILTER (transaction_id IN (FROM first_uses)))::DOUBLE / count(*) AS new_device_share
+FROM current_txns WHERE merchant_id IS NOT NULL AND transaction_ts IS NOT NULL
+GROUP BY 1, 2 HAVING new_devices >= 3"""
+
 _DOCS_CTE = """
 docs AS (SELECT transaction_id, customer_id, decision, confidence, pattern_matched,
   CASE WHEN pattern_matched = 'P-003' THEN 'New device, off-hours, and extreme value indicate account takeover'

@@ -87,6 +87,11 @@ def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return vol.device_first_seen(PlaybookRun(spark, data_dir, "device_first_seen").raw_txns)
 
 
+def merchant_device_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = PlaybookRun(spark, data_dir, "merchant_device_spread")
+    return vol.merchant_device_spread(run.current_txns, run.raw_txns)
+
+
 def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return vol.approx_distinct_devices(PlaybookRun(spark, data_dir, "approx_distinct_devices").current_txns)
 
