@@ -10,8 +10,6 @@ and the scorer learns the words that go with them.
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,10 +50,14 @@ RULES = (
 # rules of form.  A text with a bad vote on abuse is so probably fit to keep.
 FORM_RULES = len(RULES) - 1
 FIT_IF_ABUSIVE = 0.05
-# Expected shares of abstaining, bad and good votes for bad and for good texts, and how much
-# they count against the votes of the corpus.
-EXPECTED_VOTES = np.array([[0.15, 0.30, 0.55], [0.199, 0.001, 0.80]])
-EXPECTED_WEIGHT = 10.0
+# Kinds of fault that form can have, by the rules that mostly show them.  A bad text mostly has one
+# kind only, so the rules of the other kinds rightly call it good.
+FAULT_KINDS = (("symbols", "capitals", "marked_words", "function_words", "word_bytes"), ("repeats", "same_words"))
+# What the estimate starts from: how often a rule votes bad on texts with a fault of its kind, with
+# one of another kind, and on good texts.  It counts as much as the votes on PRIOR_TEXTS texts of each
+# class, so that it decides in a handful of texts and the votes do in a corpus.
+EXPECTED_BAD = (0.6, 0.1, 0.02)
+PRIOR_TEXTS = 100
 # Classes of bytes whose runs of three are the scorer's features, with the measures by size.
 BYTE_CLASS = np.full(256, 1, dtype=np.int64)
 for _k, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\v\f",
@@ -141,26 +143,33 @@ def patterns(documents: DataFrame) -> DataFrame:
             .groupBy("pattern").agg(F.sum("n").alias("n")))
 
 
-def good_probability(pattern: np.ndarray, n: np.ndarray, rounds: int = 100) -> dict[int, float]:
-    """Expectation-maximisation over vote patterns: how probably a text with each pattern is
-    good, given that the rules of form err independently.  EXPECTED_VOTES counts as evidence of its own,
-    because a bad text mostly fails one rule only and rules of one kind of fault would
-    otherwise outvote the rest."""
-    cast = pattern[:, None] // 3 ** np.arange(len(RULES)) % 3
-    expected = np.tile(EXPECTED_VOTES, (FORM_RULES, 1, 1))
-    rates = expected.copy()
-    prior = np.array([0.2, 0.8])
+def vote_model(cast: np.ndarray, n: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation over vote patterns.  ``cast`` has one row for each pattern and one
+    column for each rule of form, ``n`` the texts with that pattern.
+
+    Every text is good or has one kind of fault, and given that the rules err independently.
+    Returns how probably a text of each pattern is good, and how often each rule votes bad, with a
+    row for each kind of fault and a last one for good texts.  Abstaining tells nothing."""
+    names = [name for name, _, _ in RULES[:FORM_RULES]]
+    own, other, sound = EXPECTED_BAD
+    expected = np.array([[own if name in kind else other for name in names] for kind in FAULT_KINDS]
+                        + [[sound] * FORM_RULES])
+    says_bad, says_good = (cast == BAD).astype(float), (cast == GOOD).astype(float)
+    rates, share = expected, np.array([0.1] * len(FAULT_KINDS) + [1 - 0.1 * len(FAULT_KINDS)])
     for _ in range(rounds):
-        score = np.log(prior) + sum(np.log(rates[j][:, cast[:, j]]).T for j in range(FORM_RULES))
+        score = np.log(share) + says_bad @ np.log(rates).T + says_good @ np.log(1 - rates).T
         chance = np.exp(score - score.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         weight = chance * n[:, None]
-        prior = (weight.sum(axis=0) + 1) / (n.sum() + 2)
-        for j, v in itertools.product(range(FORM_RULES), (ABSTAIN, BAD, GOOD)):
-            rates[j][:, v] = (weight[cast[:, j] == v].sum(axis=0) + 1
-                              + EXPECTED_WEIGHT * weight.sum(axis=0) * expected[j][:, v])
-        rates /= rates.sum(axis=2, keepdims=True)
-    good = chance[:, 1] * np.where(cast[:, FORM_RULES] == BAD, FIT_IF_ABUSIVE, 1.0)
+        share = (weight.sum(axis=0) + 1) / (n.sum() + len(share))
+        rates = (weight.T @ says_bad + PRIOR_TEXTS * expected) / (weight.T @ (says_bad + says_good) + PRIOR_TEXTS)
+    return chance[:, -1], rates
+
+
+def good_probability(pattern: np.ndarray, n: np.ndarray) -> dict[int, float]:
+    """How probably a text with each pattern of votes is good in form and not abusive."""
+    cast = pattern[:, None] // 3 ** np.arange(len(RULES)) % 3
+    good = vote_model(cast[:, :FORM_RULES], n)[0] * np.where(cast[:, FORM_RULES] == BAD, FIT_IF_ABUSIVE, 1.0)
     return dict(zip(pattern.tolist(), good.tolist()))
 
 

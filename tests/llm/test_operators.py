@@ -108,6 +108,21 @@ def test_quality_rules_and_classifier(spark):
     assert weak_labels.quality_scores(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("coin", range(weak_labels.FORM_RULES))
+def test_accuracy_of_rules_is_estimated_from_their_votes(coin):
+    # Made-up votes: one rule flips a coin, the others err on 3 of 100 texts.
+    rng = np.random.default_rng(coin)
+    good = rng.random(20_000) < 0.8
+    wrong = rng.random((20_000, weak_labels.FORM_RULES)) < 0.03
+    wrong[:, coin] = rng.random(20_000) < 0.5
+    cast, at, n = np.unique(np.where(good[:, None] ^ wrong, weak_labels.GOOD, weak_labels.BAD), axis=0,
+                            return_inverse=True, return_counts=True)
+    chance, rates = weak_labels.vote_model(cast, n)
+    expected = np.where(np.arange(weak_labels.FORM_RULES) == coin, 0.5, 0.03)
+    assert np.abs(rates[-1] - expected).max() < 0.05
+    assert ((chance[at] > 0.5) == good).mean() > 0.99
+
+
 def test_abuse_in_ordinary_prose(spark):
     # Made-up prose with insults put in for the test.
     texts = [passage(k, 150) for k in range(100)]
