@@ -24,19 +24,17 @@ TRAINING_PAGES = 400
 TREES, DEPTH, BINS, RATE = 40, 3, 32, 0.3
 # A change between outside, content and excluded costs so much log-odds.
 CHANGE_COST = 2.0
-# Words of menus, comments, notices and the like weigh this much against an element and all
-# inside it, because training pages may lack them.  They say nothing against an element that holds
-# the article or most of the text, such as a body of class "has-sidebar"; there the trees decide.
-UNWANTED_ODDS = 15.0
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+# Blocks that are themselves text.  Their classes often name their looks or subject ("section-header",
+# "share-price"), so words tell of them only if all their words do.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote li dt dd td th tr caption figcaption".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head title script style template noscript iframe svg select button textarea".split())
 # All that a head can hold; anything else ends it, because its end tag may be left out.
 HEAD_TAGS = frozenset("head base link meta title script style template noscript".split())
 CONTENT_TAGS = frozenset(("article", "main"))
-OTHER_TAGS = frozenset("nav aside footer form".split())
 # Words of tags, classes, ids and roles, by what they tell of an element.
 WORD_GROUPS = tuple(frozenset(g.split()) for g in (
     "article main content post story entry text body articlebody",
@@ -49,6 +47,7 @@ WORD_GROUPS = tuple(frozenset(g.split()) for g in (
     "comment comments reply replies disqus respond discussion",
     "form login search signup share social contentinfo",
 ))
+KNOWN_WORDS = frozenset().union(*WORD_GROUPS)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
 
@@ -61,6 +60,7 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.words = ["#page"], [-1], [frozenset()]
         self.texts: list[list] = []  # element, parts, characters in links
         self.open: list[tuple[str, int]] = [("#page", 0)]
+        self.places: dict[str, list[int]] = {}  # where in ``open`` each tag is open
         self.hidden = self.links = 0
         self.fresh = True
         self.feed(html)
@@ -86,9 +86,9 @@ class _Page(HTMLParser):
             self.parents.append(self.open[-1][1])
             self.tags.append(tag)
             self.words.append(frozenset([tag, *(w.lower() for w in WORD.findall(text))]))
-            self.open.append((tag, len(self.tags) - 1))
+            self._open(tag, len(self.tags) - 1)
         else:
-            self.open.append((tag, self.open[-1][1]))
+            self._open(tag, self.open[-1][1])
             self.hidden += tag in HIDDEN
             self.links += tag == "a"
 
@@ -97,18 +97,22 @@ class _Page(HTMLParser):
             self.fresh = True
         self._close_open(tag, frozenset() if tag in BLOCKS else BLOCKS)
 
+    def _open(self, tag, element):
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, element))
+
     def _close_open(self, tag, barrier):
         """Close the nearest open ``tag`` and all inside it, unless a barrier stands between."""
-        for k in range(len(self.open) - 1, 0, -1):
-            name = self.open[k][0]
-            if name == tag:
-                for inner, _ in self.open[k:]:
-                    self.hidden -= inner in HIDDEN
-                    self.links -= inner == "a"
-                del self.open[k:]
-                return
-            if name in barrier:
-                return
+        if not self.places.get(tag):
+            return
+        at = self.places[tag][-1]
+        if at < len(self.open) - 1 and any(self.places[b][-1] > at for b in barrier if self.places.get(b)):
+            return
+        for inner, _ in self.open[at:]:
+            self.places[inner].pop()
+            self.hidden -= inner in HIDDEN
+            self.links -= inner == "a"
+        del self.open[at:]
 
     def handle_data(self, data):
         if self.open[-1][0] == "head" and data.strip():
@@ -143,14 +147,17 @@ def page_elements(html: str) -> tuple[_Page, list[str], np.ndarray]:
         links[up] += links[k]
         elements[up] += elements[k] + 1
     above = [max(up, 0) for up in page.parents]
-    groups = [_word_groups(w) for w in page.words]
-    numbers = [(size[k], own[k], elements[k], links[k], depth[k], place[k], children[up], size[up], size[0], *groups[k], *groups[up])
+    groups = [_word_groups(w, t in TEXT_TAGS) for w, t in zip(page.words, page.tags)]
+    around = _groups_around(page, groups, size)
+    numbers = [(size[k], own[k], elements[k], links[k], depth[k], place[k], children[up], size[up], size[0], *groups[k], *around[k])
                for k, up in enumerate(above)]
     return page, blocks, np.array(numbers, dtype=np.float64)
 
 
 @lru_cache(maxsize=10_000)
-def _word_groups(words: frozenset) -> tuple[bool, ...]:
+def _word_groups(words: frozenset, is_text: bool) -> tuple[bool, ...]:
+    if is_text and not words - TEXT_TAGS <= KNOWN_WORDS:
+        return (False,) * len(WORD_GROUPS)
     return tuple(not g.isdisjoint(words) for g in WORD_GROUPS)
 
 
@@ -162,31 +169,35 @@ def _shares(x: np.ndarray) -> np.ndarray:
                             size / (page + 1), x[:, 9:]])
 
 
-def _unwanted(page: _Page, size: np.ndarray) -> np.ndarray:
-    """Whether an element, or one around it, has words of a kind other than content and holds
-    neither the page's largest article nor most of its text, or of the article's; ``size`` is the
-    text inside each element."""
-    marked = [k for k, tag in enumerate(page.tags) if tag in CONTENT_TAGS]
-    core = max(marked, key=lambda k: size[k], default=0)
+def _groups_around(page: _Page, groups: list[tuple[bool, ...]], size: list[int]) -> list[tuple[bool, ...]]:
+    """The word groups of each element together with those of the elements around it; ``size`` is
+    the text inside each element.  The words of an element that holds the page's largest article, or
+    most of that article's text, say nothing of what is inside, such as a body of class "has-sidebar"."""
+    core = max((k for k, tag in enumerate(page.tags) if tag in CONTENT_TAGS), key=lambda k: size[k], default=0)
     holds, up = set(), core
     while up >= 0:
         holds.add(up)
         up = page.parents[up]
-    inside, out = [k == core for k in range(len(page.tags))], [False] * len(page.tags)
-    for k in range(1, len(out)):
-        inside[k] = inside[k] or inside[page.parents[k]]
+    inside, around = [k == core for k in range(len(groups))], [(False,) * len(WORD_GROUPS)] * len(groups)
+    for k in range(1, len(groups)):
+        up = page.parents[k]
+        inside[k] = inside[k] or inside[up]
         spared = k in holds or (inside[k] and 2 * size[k] > size[core])
-        out[k] = out[page.parents[k]] or (not spared and any(_word_groups(page.words[k])[1:]))
-    return np.array(out)
+        around[k] = around[up] if spared or not any(groups[k]) else tuple(a or b for a, b in zip(around[up], groups[k]))
+    return around
 
 
-def _marked(page: _Page) -> np.ndarray:
-    """Whether each element lies in marked content."""
+def _marked(page: _Page, x: np.ndarray) -> np.ndarray:
+    """Whether each element lies in marked content and in nothing there that is named as a menu,
+    comments, a notice or the like."""
     inside = [False] * len(page.tags)
     for k in range(1, len(inside)):
-        tag = page.tags[k]
-        inside[k] = tag in CONTENT_TAGS or (inside[page.parents[k]] and tag not in OTHER_TAGS)
-    return np.array(inside)
+        inside[k] = page.tags[k] in CONTENT_TAGS or inside[page.parents[k]]
+    return np.array(inside) & ~_named_otherwise(x)
+
+
+def _named_otherwise(x: np.ndarray) -> np.ndarray:
+    return x[:, 1 - len(WORD_GROUPS):].any(axis=1)
 
 
 def boosted_trees(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -260,7 +271,7 @@ def train_trees(pages: DataFrame, size: int = TRAINING_PAGES):
         for batch in batches:
             for html in batch.column("html").to_pylist():
                 page, _, x = page_elements(html)
-                yield pa.RecordBatch.from_arrays([pa.array([x.ravel()], pa.list_(pa.float64())), pa.array([_marked(page)], pa.list_(pa.bool_()))],
+                yield pa.RecordBatch.from_arrays([pa.array([x.ravel()], pa.list_(pa.float64())), pa.array([_marked(page, x)], pa.list_(pa.bool_()))],
                                                  ["x", "y"])
 
     rows = (marked.filter(F.pmod(F.xxhash64("page_id"), F.lit(cells)) == 0).select("html")
@@ -290,7 +301,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 read = [page_elements(html or "") for html in part.column("html").to_pylist()]
                 x = np.concatenate([r[2] for r in read])
                 odds = tree_odds(_shares(x), trees) if trees else 4 * x[:, -2 * len(WORD_GROUPS)] - 2
-                odds -= UNWANTED_ODDS * np.concatenate([_unwanted(page, rows[:, 0]) for page, _, rows in read])
                 texts, at = [], 0
                 for page, blocks, rows in read:
                     chosen = decode(page.parents, odds[at:at + len(rows)].tolist())

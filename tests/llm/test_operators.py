@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -203,3 +204,29 @@ def test_automaton_finds_the_best_pieces():
     for end in range(1, 6):
         best.append(max([best[end - 1] - 50] + [best[end - len(p)] + s for p, _, s in codec.vocabulary if b" abab"[:end].endswith(p)]))
     assert sum(score[i] for i in ids[:counts[0]].tolist()) == best[-1]
+
+
+def test_class_names_of_headings_and_paragraphs(spark):
+    # Made-up pages: classes of text blocks name looks and subjects, those of wrappers their purpose.
+    names = ["section-header", "share-price", "search-term", "menu-item-title", "social-history"]
+    inner = "".join(f"<h2 class='{n}'>Part {k}</h2><p class='{n}'>{passage(k, 40)}</p>" for k, n in enumerate(names))
+    extra = ("<div class='ad-slot'><p>Buy now</p></div><section id='comments'><h3>Replies</h3><div><p>" + passage(90, 60)
+             + "</p></div></section><p class='advert'>Sponsored</p>")
+    odd = f"<html><body><nav>Home</nav><article><h1>Head</h1>{inner}{extra}</article><footer>About</footer></body></html>"
+    plain = (f"<html><body><nav>Home</nav><article><h1>Head</h1><p>{passage(1, 60)}</p><p>{passage(2, 60)}</p></article>"
+             "<div class='comments'><p>First!</p></div><footer>About</footer></body></html>")
+    rows = [(i, "u", page) for i, page in enumerate([odd] + [plain] * 40)]
+    got = {r["page_id"]: r["text"] for r in dom_boosting.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Head\n" + "\n".join(f"Part {k}\n{passage(k, 40)}" for k in range(len(names)))
+    assert got[1] == f"Head\n{passage(1, 60)}\n{passage(2, 60)}"
+
+
+def test_stray_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        page, blocks, _ = dom_boosting.page_elements("<p>x" + "<b>" * n + "</i>" * n + "</p><p>y")
+        assert blocks == ["x", "y"]
+        return time.process_time() - start
+    seconds(1_000)
+    assert seconds(80_000) < 40 * max(seconds(8_000), 0.005)
