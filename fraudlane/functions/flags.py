@@ -48,9 +48,9 @@ def is_high_value_txn(amount: Column, monthly_spend: Column) -> Column:
     return flag(amount > HIGH_VALUE_MULTIPLE * F.coalesce(monthly_spend, F.lit(0)))
 
 
-def is_extreme_value(amount: Column, monthly_spend: Column) -> Column:
-    """Amount above five times the monthly spend; an unknown baseline gives false."""
-    return flag(amount > HIGH_VALUE_MULTIPLE * monthly_spend)
+def is_extreme_value(amount: Column, monthly_spend: Column, multiple=HIGH_VALUE_MULTIPLE) -> Column:
+    """Amount above ``multiple`` times the monthly spend; an unknown baseline gives false."""
+    return flag(amount > multiple * monthly_spend)
 
 
 def is_off_hours(ts: Column) -> Column:

@@ -11,12 +11,13 @@ from ..schemas import QUEUE_COLUMNS
 MIN_REVIEW_SCORE = 70
 
 
-def triage_queue(features: DataFrame, min_score: int = MIN_REVIEW_SCORE) -> DataFrame:
-    """Feature rows needing review.  Applied after the windows: approved and declined
+def triage_queue(features: DataFrame, min_score: int = MIN_REVIEW_SCORE,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feature rows needing review, with the columns of the queue and those in ``keep``.  Applied after the windows: approved and declined
     rows still count as history, so the filter must not be pushed below them."""
     return (features.filter((F.col("risk_score") >= min_score)
                             & (F.col("initial_decision") == "REVIEW"))
-                    .select(*QUEUE_COLUMNS))
+                    .select(*QUEUE_COLUMNS, *keep))
 
 
 def review_inspection(features: DataFrame) -> DataFrame:

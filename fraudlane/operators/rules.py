@@ -47,8 +47,9 @@ def _c(name):
     return F.col(name)
 
 
-def default_rules() -> list[Rule]:
-    """The shipped ladder in its order of precedence."""
+def default_rules(burst_rows=BURST_MIN_ROWS, small_amount=SMALL_AMOUNT_LIMIT) -> list[Rule]:
+    """The shipped ladder in its order of precedence.  The thresholds of card testing can be
+    numbers or columns."""
     return [
         Rule("P-003",
              lambda p: _c("is_new_device") & _c("is_off_hours") & _c("is_extreme_value"),
@@ -60,8 +61,8 @@ def default_rules() -> list[Rule]:
              lambda p: F.when(_c("is_off_hours"), JUSTIFICATIONS["P-002-93"])
                         .otherwise(JUSTIFICATIONS["P-002-90"])),
         Rule("P-001",
-             lambda p: ((_c("txn_count_15m") >= BURST_MIN_ROWS)
-                        & (F.round(_c("amount_usd"), 0) < SMALL_AMOUNT_LIMIT)
+             lambda p: ((_c("txn_count_15m") >= burst_rows)
+                        & (F.round(_c("amount_usd"), 0) < small_amount)
                         & _c("is_new_device")),
              "AUTO_BLOCK", lambda p: F.lit(92), lambda p: F.lit(JUSTIFICATIONS["P-001"])),
         Rule("P-004",
