@@ -16,23 +16,18 @@ from pyspark.sql import functions as F
 
 from .devices import device_first_use
 
-# Customers with at least this many authorization records take the split path.
+# Customers with at least this many authorization records take the split path.  There is at most
+# one for that many rows, so the list that is broadcast stays some millionths of the data.
 HOT_CUSTOMER_ROWS = 2_000_000
-# The hot list is broadcast; it is capped so that its size is bounded whatever the data.
-MAX_HOT_CUSTOMERS = 10_000
 CONTEXT_ROWS = 20
 NULL_TIME_BUCKET = 10 ** 8
 
 
 def hot_customer_list(raw: DataFrame, min_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame | None:
-    """Broadcastable list of customers with at least ``min_rows`` records, or None.
-
-    With more than the cap, the threshold is raised to keep the list bounded: only the
-    ``MAX_HOT_CUSTOMERS`` largest customers are split."""
+    """Broadcastable list of all customers with at least ``min_rows`` records, or None."""
     counts = (raw.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
                  .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows))
-    top = counts.orderBy(F.col("_n").desc(), "customer_id").limit(MAX_HOT_CUSTOMERS).select("customer_id")
-    rows = top.collect()
+    rows = counts.select("customer_id").collect()
     if not rows:
         return None
     spark = raw.sparkSession
