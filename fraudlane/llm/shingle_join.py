@@ -10,16 +10,20 @@ share a shingle there.  Only prefixes are shuffled by shingle, and the count of
 prefix shingles bounds the whole intersection, which discards nearly all chance pairs
 before the other fragments are read.
 
-Groups of copies are never expanded into pairs.  Equal sets form one node.  Each node is
-first compared with the one hub that it shares most of its prefix with, then, if that fails,
-with a few other members; nodes that turn out linked need no comparison among themselves, so
-the comparisons grow with the size of a group of near copies, not with its square.
-Then all pairs that still lie in different components and pass the bound are compared, so no
-link between components is lost.
+Groups of copies are never expanded into pairs.  Equal sets form one node.  Nodes whose least
+prefix shingles agree under several hashes are probably similar: each is compared with one of
+them, and with others again as long as that links many.  Nodes that turn out linked need no
+comparison among themselves, so the comparisons grow with the size of a group of near copies,
+not with its square.
+Then all pairs that still lie in different components and pass the bounds are compared, so no
+link between components is lost.  The second bound comes from sketches: bitmaps with the
+parity of the shingles that fall on each bit.  Two sets differ in at least as many shingles
+as their sketches differ in bits.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,11 +43,11 @@ FRAGMENTS = 8
 BATCH_FREQUENT = 4
 MAX_FREQUENT = 500_000
 TOKEN_BITS = 62
-# Members of a group that a node not linked with its hub is compared with at once.
-MORE_HUBS = 8
-# Shingle groups of this many nodes or more carry the first shingles of each node.
-BIG_GROUP = 64
-HEAD = 64
+# Nodes meet under this many pairs of hashes at once, until a round finds fewer than FEW_LINKS links.
+MEETINGS = 4
+FEW_LINKS = 20
+# Sketches of 512 bits tell sets of up to about 750 shingles apart.
+SKETCH_LONGS = 8
 
 
 def ordered_sets(column: pa.Array, frequent: np.ndarray, words: int) -> Iterator[tuple]:
@@ -99,9 +103,19 @@ def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
 
 
+def sketches(tokens: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """The sketches of ``n`` texts, one after the other, SKETCH_LONGS numbers each."""
+    bit = bh.mixed(tokens.astype(np.uint64)) % np.uint64(64 * SKETCH_LONGS)
+    found = np.zeros(n * SKETCH_LONGS, dtype=np.uint64)
+    np.bitwise_xor.at(found, text * SKETCH_LONGS + (bit >> np.uint64(6)).astype(np.int64),
+                      np.uint64(1) << (bit & np.uint64(63)))
+    return found.view(np.int64)
+
+
 def prefix_table(documents: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``doc_id, size, sum_a, sum_b, prefix``: the size of each document's set, two hashes of
-    it, and its prefix.  Of equal sets met in one task only the first with an id has a prefix."""
+    """``doc_id, size, sum_a, sum_b, sketch, prefix``: the size of each document's set, two hashes
+    of it, its sketch and its prefix.  Of equal sets met in one task only the first with an id has
+    a prefix."""
     def build(batches):
         seen: set[tuple[int, int, int]] = set()
         for batch in batches:
@@ -125,12 +139,14 @@ def prefix_table(documents: DataFrame, frequent: np.ndarray, words: int, percent
                 prefix = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
                     pa.array(tokens[rank < np.repeat(length, size)]))
+                sketch = pa.ListArray.from_arrays(
+                    pa.array(np.arange(n + 1) * SKETCH_LONGS, pa.int32()), pa.array(sketches(tokens, text, n)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, n), pa.array(size), *map(pa.array, sums), prefix],
-                    ["doc_id", "size", "sum_a", "sum_b", "prefix"])
+                    [ids.slice(row, n), pa.array(size), *map(pa.array, sums), sketch, prefix],
+                    ["doc_id", "size", "sum_a", "sum_b", "sketch", "prefix"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        build, "doc_id long, size long, sum_a long, sum_b long, prefix array<long>")
+        build, "doc_id long, size long, sum_a long, sum_b long, sketch array<long>, prefix array<long>")
 
 
 def fragment_table(documents: DataFrame, ids: DataFrame, frequent: np.ndarray, words: int) -> DataFrame:
@@ -159,8 +175,10 @@ def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataF
     left = fragments.withColumnsRenamed({"node": "a", "tokens": "tokens_a"})
     right = fragments.withColumnsRenamed({"node": "b", "tokens": "tokens_b"})
     shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .select("a", "b", "size_a", "size_b",
+              .select("a", "b", "size_a", "size_b", "fragment",
                       F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared"))
+              # A document that comes twice has each fragment twice.
+              .groupBy("a", "b", "size_a", "size_b", "fragment").agg(F.max("shared").alias("shared"))
               .groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared")))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return shared.filter(100 * F.col("shared") >= percent * union).select("a", "b")
@@ -203,37 +221,27 @@ def shingle_components(documents: DataFrame, words: int = SHINGLE_WORDS,
     shared = skew_join(tokens, repeated, ["token"])
     shared = stage.keep(shared.join(member, "doc_id").select("token", "node", "size").distinct(), "shared")
 
-    # One comparison for each node, with the hub that it has most shingles in common with.
-    hubs = shared.groupBy("token").agg(F.min(F.struct("node", "size")).alias("hub"), F.count(F.lit(1)).alias("n"))
-    with_hub = (skew_join(shared, hubs.filter("n > 1").select("token", "hub"), ["token"])
-                .select(F.col("hub.node").alias("a"), F.col("node").alias("b"),
-                        F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
-                .filter("a < b").groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
-                .filter(_possible(percent)))
-    best = (with_hub.groupBy("b").agg(F.max_by(F.struct("a", "size_a", "size_b"), F.struct("shared", "a")).alias("x"))
-            .select("x.a", "b", "x.size_a", "x.size_b"))
-    links = _compared(stage, "hub", documents, best, frequent, words, percent)
-
-    # Near copies that differ too much from their hub are mostly linked with another member
-    # of the group: each is compared with a few more members, the same ones for all.
-    split = _split_groups(stage, "far", shared, links)
-    orders = [F.min(F.struct(F.xxhash64(F.lit(k), "node").alias("rank"), "node", "size")) for k in range(MORE_HUBS)]
-    members = split.filter("label = main").groupBy("token").agg(F.array_distinct(F.transform(
-        F.array(*orders), lambda x: F.struct(x["node"].alias("node"), x["size"].alias("size")))).alias("hubs"))
-    near = (split.filter("label != main").join(members, "token").withColumn("hub", F.explode("hubs"))
-            .select(*_pair("node", "size", "hub.node", "hub.size")))
-    links = links.union(_compared(stage, "far", documents, _counted(near, percent), frequent, words, percent))
+    # Near copies are linked through the nodes that they meet, not each with each.
+    sketches_of = stage.keep(_node_sketches(known), "sketches")
+    links = None
+    for turn in itertools.count():
+        met = _with_sketches(_met_pairs(shared, links, turn), sketches_of, "a", "b").filter(_sketches_agree("a", "b", percent))
+        found = _compared(stage, f"near-{turn}", documents, met.select("a", "b", "size_a", "size_b"), frequent,
+                          words, percent)
+        links = found if links is None else links.union(found)
+        if found.limit(FEW_LINKS).count() < FEW_LINKS:
+            break
 
     # Pairs whose ends are still in different components.  Within a shingle's group, the
     # nodes outside its largest component are held against all the others.
-    split = _split_groups(stage, "rest", shared, links)
-    split = _with_heads(split, known, member)
+    split = _split_groups(stage, "rest", shared, links).join(
+        sketches_of.withColumnRenamed("sketch_of", "sketch"), "node")
     one, other = (split.select("token", *(F.col(c).alias(f"{c}_{end}")
-                                          for c in ("node", "size", "label", "main", "head"))) for end in "xy")
+                                          for c in ("node", "size", "label", "main", "sketch"))) for end in "xy")
     across = (one.filter("label_x != main_x").join(other, "token")
               .filter("label_x != label_y AND (label_y = main_y OR node_x < node_y)")
               .filter(100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y"))
-              .filter(_heads_agree(percent))
+              .filter(_sketches_agree("x", "y", percent))
               .select(*_pair("node_x", "size_x", "node_y", "size_y")))
     more = _compared(stage, "rest", documents, _counted(across, percent), frequent, words, percent)
 
@@ -272,25 +280,43 @@ def _split_groups(stage: Staging, name: str, shared: DataFrame, links: DataFrame
     return stage.keep(skew_join(labelled, mains, ["token"]), f"{name}-split")
 
 
-def _with_heads(split: DataFrame, sets: DataFrame, member: DataFrame) -> DataFrame:
-    """``split`` with ``head``, the first HEAD shingles of the node, in the rows of groups of
-    BIG_GROUP nodes or more, where it spares most pairs; null elsewhere."""
-    big = split.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= BIG_GROUP).select("token")
-    rows = skew_join(split.select("token", "node"), big, ["token"])
-    heads = (sets.filter(F.size("prefix") > 0).select("doc_id", F.slice("prefix", 1, HEAD).alias("head"))
-             .join(member.select("doc_id", "node"), "doc_id")
-             .join(small_side(rows.select("node").distinct()), "node", "left_semi")
-             .groupBy("node").agg(F.first("head").alias("head")))
-    return split.join(rows.join(heads, "node"), ["token", "node"], "left")
-
-
-def _heads_agree(percent: int):
-    """Whether the heads of x and y, where both are known, leave room for the similarity.
-    Beyond the head that ends first, no more can be shared than lies beyond one of them."""
-    beyond = F.greatest(*(F.col(f"size_{end}") - F.size(f"head_{end}") for end in "xy"))
-    shared = F.size(F.array_intersect("head_x", "head_y")) + beyond
-    enough = (100 + percent) * shared >= percent * (F.col("size_x") + F.col("size_y"))
-    return F.col("head_x").isNull() | F.col("head_y").isNull() | enough
+def _met_pairs(shared: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
+    """``a, b, size_a, size_b``: each node with one other, drawn by hash, that has the same least prefix shingles
+    under two hashes, for MEETINGS pairs of hashes that change with the ``turn``.  Nodes in the
+    same component of ``links`` are left out."""
+    first = 2 * MEETINGS * turn
+    least = [F.min(F.xxhash64(F.lit(first + k), "token")) for k in range(2 * MEETINGS)]
+    nodes = shared.groupBy("node", "size").agg(F.array(*(
+        F.xxhash64(F.lit(k), *least[2 * k:2 * k + 2]) for k in range(MEETINGS))).alias("places"))
+    label = F.col("node")
+    if links is not None:
+        nodes = nodes.join(connected_components(links), "node", "left")
+        label = F.coalesce("component", "node")
+    nodes = nodes.select("node", "size", label.alias("label"), F.explode("places").alias("place"))
+    drawn = F.min(F.struct(F.xxhash64("place", "node").alias("rank"), "node", "size", "label"))
+    hubs = nodes.groupBy("place").agg(drawn.alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return (skew_join(nodes, hubs, ["place"]).filter(F.col("label") != F.col("hub.label"))
+            .select(*_pair("node", "size", "hub.node", "hub.size")).distinct())
+
+
+def _node_sketches(sets: DataFrame) -> DataFrame:
+    """``node, sketch_of``: the sketch of each document id; null if rows with different sets share it."""
+    one_set = F.min("sum_a") == F.max("sum_a")
+    return sets.groupBy(F.col("doc_id").alias("node")).agg(F.when(one_set, F.first("sketch")).alias("sketch_of"))
+
+
+def _with_sketches(pairs: DataFrame, sketches_of: DataFrame, *ends: str) -> DataFrame:
+    for end in ends:
+        pairs = pairs.join(sketches_of.withColumnsRenamed({"node": end, "sketch_of": f"sketch_{end}"}), end)
+    return pairs
+
+
+def _sketches_agree(one: str, other: str, percent: int):
+    """Whether the sketches of both ends of a pair, where known, leave room for the similarity."""
+    apart = sum((F.bit_count(F.col(f"sketch_{one}")[i].bitwiseXOR(F.col(f"sketch_{other}")[i]))
+                 for i in range(SKETCH_LONGS)), F.lit(0))
+    size = F.col(f"size_{one}") + F.col(f"size_{other}")
+    return F.coalesce((100 + percent) * (size - apart) >= 2 * percent * size, F.lit(True))
 
 
 def _compared(stage: Staging, name: str, documents: DataFrame, pairs: DataFrame, frequent: np.ndarray,

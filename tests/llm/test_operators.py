@@ -230,3 +230,27 @@ def test_stray_tags_take_time_in_proportion():
         return time.process_time() - start
     seconds(1_000)
     assert seconds(80_000) < 40 * max(seconds(8_000), 0.005)
+
+
+def test_comparisons_do_not_grow_with_the_square_of_near_copies(spark, monkeypatch):
+    # Made-up texts: copies of one text, each with another word replaced at one place, so that only
+    # copies changed at nearby places are similar.
+    rng = np.random.default_rng(1)
+    texts = []
+    for i in range(600):
+        words = [f"w{k}" for k in range(60)]
+        words[rng.integers(60)] = f"x{i}"
+        texts.append((i, " ".join(words)))
+    compared, similar_pairs = [], shingle_join.similar_pairs
+    monkeypatch.setattr(shingle_join, "similar_pairs", lambda pairs, *rest: (
+        compared.append(pairs.count()), similar_pairs(pairs, *rest))[1])
+    found = shingle_join.shingle_components(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert sum(compared) < 10 * len(texts), compared
+
+
+def test_a_document_that_comes_twice_shares_no_more_with_others(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles, of which the other text keeps 83: 83 of 117
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[:87] + [f"x{k}" for k in range(17)]))]
+    found = shingle_join.shingle_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(1, 1), (1, 1), (2, 2)]
